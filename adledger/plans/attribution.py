@@ -170,3 +170,86 @@ def attribution_restatement_drift(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_campaigns_by_installs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_campaigns(load_attribution_ads(spark, data_dir), k)
+
+
+# Reference SQL (DuckDB) over the input tables as views, stating what the
+# jobs above return.  Tests compare the jobs with it.
+
+REPORT_DAY_SQL = (
+    "CAST(coalesce(try_strptime(trim({c}), '%Y-%m-%d'), try_strptime(trim({c}), '%Y/%m/%d'), "
+    "try_strptime(trim({c}), '%Y%m%d'), try_cast(trim({c}) AS TIMESTAMP)) AS DATE)"
+)
+
+ATTRIBUTION_ADS_SQL = f"""
+WITH ok AS (
+  SELECT fetch_id, app_id, platform, fetched_at, from_day, to_day FROM report_fetches
+  WHERE source = 'af_ads' AND http_status = 200 AND fetch_id IN (SELECT fetch_id FROM af_ad_report)
+), cov AS (
+  SELECT app_id, platform, CAST(unnest(generate_series(from_day, to_day, INTERVAL 1 DAY)) AS DATE) AS stats_day,
+         fetch_id, fetched_at FROM ok
+), win AS (
+  SELECT app_id, platform, stats_day, fetch_id FROM cov
+  QUALIFY row_number() OVER (PARTITION BY app_id, platform, stats_day ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), r AS (
+  SELECT *, {REPORT_DAY_SQL.format(c='install_time')} AS stats_day FROM af_ad_report
+)
+SELECT r.stats_day, win.app_id, win.platform, media_source, campaign AS campaign_name, campaign_id,
+       adset AS adset_name, adset_id, ad AS ad_name, ad_id, channel, installs, retention_day_1,
+       uu_linkd_connect AS linkd_conn_uniq_user, ec_linkd_connect AS linkd_conn_event_counter,
+       uu_complete_registration AS complete_reg_uniq_user, ec_complete_registration AS complete_reg_event_counter,
+       uu_purchase AS purchase_uniq_user, ec_purchase AS purchase_event_counter,
+       try_cast(trim(revenue) AS DECIMAL(19,6)) AS revenue, fetch_id, row_no
+FROM r JOIN win USING (fetch_id, stats_day)
+"""
+
+ROLLUP_DAY_AD_SQL = f"""
+WITH ads AS ({ATTRIBUTION_ADS_SQL})
+SELECT stats_day, ad_id, CAST(sum(installs) AS BIGINT) AS af_install, CAST(sum(retention_day_1) AS BIGINT) AS af_day1
+FROM ads WHERE ad_id IS NOT NULL GROUP BY ALL
+"""
+
+ROLLUP_DAY_CAMPAIGN_SQL = f"""
+WITH ads AS ({ATTRIBUTION_ADS_SQL})
+SELECT stats_day, campaign_id, CAST(sum(installs) AS BIGINT) AS af_install,
+       CAST(sum(retention_day_1) AS BIGINT) AS af_day1
+FROM ads WHERE campaign_id IS NOT NULL GROUP BY ALL
+"""
+
+TOP_CAMPAIGNS_SQL = f"""
+WITH ads AS ({ATTRIBUTION_ADS_SQL}),
+t AS (SELECT platform, campaign_id, CAST(sum(installs) AS BIGINT) AS installs FROM ads
+      WHERE campaign_id IS NOT NULL GROUP BY ALL)
+SELECT platform, CAST(row_number() OVER (PARTITION BY platform ORDER BY installs DESC, campaign_id) AS INTEGER) AS rank,
+       campaign_id, installs
+FROM t QUALIFY rank <= 10
+"""
+
+RESTATEMENT_DRIFT_SQL = f"""
+WITH ok AS (
+  SELECT fetch_id, app_id, platform, fetched_at, from_day, to_day FROM report_fetches
+  WHERE source = 'af_ads' AND http_status = 200 AND fetch_id IN (SELECT fetch_id FROM af_ad_report)
+), cov AS (
+  SELECT app_id, platform, CAST(unnest(generate_series(from_day, to_day, INTERVAL 1 DAY)) AS DATE) AS stats_day,
+         fetch_id, fetched_at FROM ok
+), n AS (
+  SELECT r.fetch_id, {REPORT_DAY_SQL.format(c='install_time')} AS stats_day, sum(installs) AS n
+  FROM af_ad_report r GROUP BY ALL
+), dated AS (
+  SELECT DISTINCT cov.app_id, cov.platform, cov.stats_day FROM cov JOIN n USING (fetch_id, stats_day)
+), ranked AS (
+  SELECT cov.*, row_number() OVER (PARTITION BY app_id, platform, stats_day ORDER BY fetched_at, fetch_id) AS a,
+         row_number() OVER (PARTITION BY app_id, platform, stats_day ORDER BY fetched_at DESC, fetch_id DESC) AS b,
+         count(*) OVER (PARTITION BY app_id, platform, stats_day) AS n_reports
+  FROM cov
+), ends AS (
+  SELECT app_id, platform, stats_day, any_value(n_reports) AS n_reports,
+         max(CASE WHEN a = 1 THEN fetch_id END) AS first_fetch, max(CASE WHEN b = 1 THEN fetch_id END) AS latest_fetch
+  FROM ranked GROUP BY ALL
+)
+SELECT e.app_id, e.platform, e.stats_day, CAST(e.n_reports AS BIGINT) AS n_reports,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS first_installs, CAST(coalesce(l.n, 0) AS BIGINT) AS latest_installs,
+       CAST(coalesce(l.n, 0) - coalesce(f.n, 0) AS BIGINT) AS delta
+FROM ends e JOIN dated USING (app_id, platform, stats_day)
+LEFT JOIN n f ON f.fetch_id = e.first_fetch AND f.stats_day = e.stats_day
+LEFT JOIN n l ON l.fetch_id = e.latest_fetch AND l.stats_day = e.stats_day
+"""

@@ -108,3 +108,58 @@ def facebook_ad_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_facebook_accounts(spark: SparkSession, data_dir: str, from_day: dt.date = DEFAULT_RANGE[0],
                              to_day: dt.date = DEFAULT_RANGE[1]) -> DataFrame:
     return active_accounts(load(spark, data_dir, "ad_accounts"), from_day, to_day)
+
+
+# Reference SQL (DuckDB) over the input tables as views.
+
+WINNING_RECORDS_SQL = """
+WITH ok AS (SELECT fetch_id, fetched_at FROM report_fetches WHERE http_status = 200),
+r AS (
+  SELECT f.*, ok.fetched_at, CAST(try_strptime(date_start, '%Y-%m-%d') AS DATE) AS stats_day,
+         CASE upper(string_split(campaign_name, '_')[2]) WHEN 'ANDR' THEN 'android' WHEN 'IOS' THEN 'ios'
+              ELSE 'other' END AS platform
+  FROM fb_insights f JOIN ok USING (fetch_id)
+)
+SELECT * FROM r
+QUALIFY row_number() OVER (PARTITION BY account_id, adset_id, ad_id, stats_day, country, platform, campaign_id
+                           ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+
+def _last(list_col: str, action: str) -> str:
+    return (f"coalesce(try_cast(trim(list_filter({list_col}, lambda a: a.action_type = '{action}')[-1].value) "
+            f"AS BIGINT), 0)")
+
+
+FACEBOOK_DAILY_SQL = f"""
+WITH w AS ({WINNING_RECORDS_SQL})
+SELECT account_id, adset_id, ad_id, stats_day, country, platform, campaign_id, account_name, adset_name, ad_name,
+       campaign_name, try_cast(trim(spend) AS DECIMAL(19,6)) AS spend,
+       try_cast(trim(impressions) AS BIGINT) AS impressions,
+       {_last('actions', 'video_view')} AS action_video_view,
+       {_last('actions', 'mobile_app_install')} AS action_mobile_app_install,
+       {_last('actions', 'link_click')} AS action_link_click,
+       {_last('unique_actions', 'link_click')} AS uniq_action_link_click
+FROM w WHERE coalesce(contains(campaign_name, '_'), false)
+"""
+
+REJECTED_CAMPAIGNS_SQL = f"""
+WITH w AS ({WINNING_RECORDS_SQL})
+SELECT account_id, ad_id, stats_day, country, campaign_id, campaign_name,
+       try_cast(trim(spend) AS DECIMAL(19,6)) AS spend, try_cast(trim(impressions) AS BIGINT) AS impressions
+FROM w WHERE NOT coalesce(contains(campaign_name, '_'), false)
+"""
+
+AD_DIMENSION_SQL = """
+WITH ok AS (SELECT fetch_id, fetched_at FROM report_fetches WHERE http_status = 200),
+r AS (SELECT f.*, ok.fetched_at, CAST(try_strptime(date_start, '%Y-%m-%d') AS DATE) AS stats_day
+      FROM fb_insights f JOIN ok USING (fetch_id))
+SELECT ad_id, account_id, adset_id, campaign_id, account_name, adset_name, ad_name, campaign_name FROM r
+QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY fetched_at DESC, fetch_id DESC, stats_day DESC,
+                                                       country DESC) = 1
+"""
+
+ACTIVE_ACCOUNTS_SQL = """
+SELECT account_id, start_date, end_date FROM ad_accounts
+WHERE network = 'facebook' AND start_date <= DATE '2024-05-29' AND end_date >= DATE '2024-03-01'
+"""

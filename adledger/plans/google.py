@@ -156,3 +156,148 @@ def google_account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def google_client_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "gads_account_pages")
     return client_accounts(account_entries(pages), load(spark, data_dir, "ad_accounts"))
+
+
+# Reference SQL (DuckDB) over the input tables as views.
+
+_PATH = r"'^([^/]*)/mcc_(fix_)?([^/]+)/([^/]+?)(\.csv)?$'"
+
+REPORT_BODY_SQL = f"""
+WITH ok AS (SELECT fetch_id, fetched_at FROM report_fetches WHERE http_status = 200),
+files AS (SELECT DISTINCT l.file_path, l.fetch_id, ok.fetched_at FROM gads_report_lines l JOIN ok USING (fetch_id)),
+win AS (SELECT file_path, fetch_id FROM files
+        QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+lines AS (SELECT l.* FROM gads_report_lines l JOIN win USING (file_path, fetch_id)),
+meta AS (SELECT fetch_id, file_path, max(line_no) AS last_line,
+                any_value(cells) FILTER (WHERE line_no = 2) AS header FROM lines GROUP BY ALL)
+SELECT l.fetch_id, l.file_path, l.line_no, l.cells, m.header,
+       CASE WHEN regexp_extract(l.file_path, {_PATH}, 2) = 'fix_' THEN 'conv' ELSE 'cost' END AS kind,
+       replace(regexp_extract(l.file_path, {_PATH}, 3), '-', '') AS mcc,
+       regexp_extract(l.file_path, {_PATH}, 4) AS account_id
+FROM lines l JOIN meta m USING (fetch_id, file_path)
+WHERE l.line_no > 2 AND l.line_no < m.last_line
+"""
+
+
+def _cell(name: str) -> str:
+    return f"cells[list_position(header, '{name}')]"
+
+
+def _day(name: str) -> str:
+    c = f"trim({_cell(name)})"
+    return (f"CAST(coalesce(try_strptime({c}, '%Y-%m-%d'), try_strptime({c}, '%Y/%m/%d'), "
+            f"try_strptime({c}, '%Y%m%d'), try_cast({c} AS TIMESTAMP)) AS DATE)")
+
+
+CONVERSION_ROWS_SQL = f"""
+WITH b AS ({REPORT_BODY_SQL})
+SELECT {_day('Day')} AS stats_day, mcc, {_cell('Campaign ID')} AS campaign_id, {_cell('Campaign')} AS campaign_name,
+       {_cell('Campaign state')} AS campaign_state, {_cell('Account')} AS account_name,
+       try_cast(trim({_cell('Conversions')}) AS DECIMAL(19,2)) AS conversions,
+       {_cell('Conversion name')} AS conversion_name
+FROM b WHERE kind = 'conv'
+"""
+
+GOOGLE_COST_SQL = f"""
+WITH b AS ({REPORT_BODY_SQL}),
+c AS (
+  SELECT {_day('Day')} AS stats_day, mcc, account_id, {_cell('Account')} AS account_name,
+         {_cell('Campaign ID')} AS campaign_id, {_cell('Campaign')} AS campaign_name,
+         {_cell('Campaign state')} AS campaign_state, try_cast(trim({_cell('Budget')}) AS BIGINT) AS budget,
+         try_cast(trim({_cell('Impressions')}) AS BIGINT) AS impressions,
+         try_cast(trim({_cell('Clicks')}) AS BIGINT) AS clicks,
+         CAST(try_cast(trim({_cell('Cost')}) AS BIGINT) / 1000000 AS DECIMAL(19,6)) AS cost
+  FROM b WHERE kind = 'cost'
+), conv AS ({CONVERSION_ROWS_SQL}),
+w AS (SELECT stats_day, campaign_id, sum(conversions) AS conversions FROM conv
+      WHERE lower(conversion_name) IN (SELECT lower(conversion_name) FROM conversion_types WHERE is_cal = 1)
+      GROUP BY ALL),
+acct AS (SELECT replace(account_id, '-', '') AS acct, platform FROM ad_accounts)
+SELECT c.stats_day, mcc, c.account_id, account_name, c.campaign_id, campaign_name, campaign_state, budget,
+       impressions, clicks, cost, coalesce(string_split(campaign_name, '-')[3], 'UNKNOWN') AS country,
+       CASE WHEN acct.acct IS NULL THEN NULL WHEN lower(acct.platform) = 'ios' THEN 'ios' ELSE 'android' END
+         AS platform,
+       CAST(w.conversions AS DECIMAL(19,2)) AS conversions
+FROM c LEFT JOIN acct ON acct.acct = replace(c.account_id, '-', '')
+LEFT JOIN w ON w.stats_day = c.stats_day AND w.campaign_id = c.campaign_id
+WHERE impressions IS NULL OR impressions <> 0
+"""
+
+BUDGET_UTILIZATION_SQL = f"""
+WITH c AS ({GOOGLE_COST_SQL})
+SELECT stats_day, mcc, account_id, campaign_id, CAST(budget / 1000000 AS DECIMAL(19,6)) AS budget, cost,
+       CASE WHEN budget IS NULL OR cost IS NULL OR budget = 0 THEN NULL
+            ELSE CAST(cost AS DOUBLE) / (budget / 1000000.0) END AS utilization
+FROM c
+"""
+
+REPORT_REJECTS_SQL = f"""
+SELECT fetch_id, file_path,
+       CASE WHEN regexp_extract(file_path, {_PATH}, 2) = 'fix_' THEN 'conv'
+            WHEN regexp_matches(file_path, {_PATH}) THEN 'cost' END AS kind,
+       count(*) AS total_lines,
+       CAST(sum(CASE WHEN regexp_matches(trim(cells[1]), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+                      AND try_strptime(trim(cells[1]), '%Y-%m-%d') IS NOT NULL THEN 0 ELSE 1 END) AS BIGINT)
+         AS rejected_lines,
+       count(*) - CAST(sum(CASE WHEN regexp_matches(trim(cells[1]), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+                      AND try_strptime(trim(cells[1]), '%Y-%m-%d') IS NOT NULL THEN 0 ELSE 1 END) AS BIGINT)
+         AS data_rows,
+       sum(CASE WHEN regexp_matches(trim(cells[1]), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+                 AND try_strptime(trim(cells[1]), '%Y-%m-%d') IS NOT NULL THEN 0 ELSE 1 END) = 3 AS framed_ok
+FROM gads_report_lines GROUP BY fetch_id, file_path
+"""
+
+_ENTRIES_SQL = """
+WITH e AS (
+  SELECT replace(root_manager_id, '-', '') AS root_manager_id, page_no, page_id, u.pos,
+         replace(u.entry.customerId, '-', '') AS account_id, u.entry.name AS name
+  FROM gads_account_pages,
+       LATERAL (SELECT unnest(entries) AS entry, unnest(generate_series(0, len(entries) - 1)) AS pos) u
+)
+"""
+
+ACCOUNT_DEDUPE_SQL = _ENTRIES_SQL + """
+SELECT root_manager_id, account_id, arg_max(name, [page_no, pos, page_id]) AS name, count(*) AS occurrences
+FROM e GROUP BY ALL
+"""
+
+_LISTED_SQL = _ENTRIES_SQL + """
+, listed AS (SELECT account_id, arg_max(name, [page_no, pos, page_id]) AS name FROM e GROUP BY ALL),
+links AS (SELECT DISTINCT replace(l.managerCustomerId, '-', '') AS manager_id,
+                 replace(l.clientCustomerId, '-', '') AS client_id
+          FROM (SELECT unnest(links) AS l FROM gads_account_pages)
+          WHERE l.managerCustomerId IS NOT NULL AND l.clientCustomerId IS NOT NULL)
+"""
+
+ACCOUNT_ROOTS_SQL = _LISTED_SQL + """
+SELECT account_id, name FROM listed WHERE account_id NOT IN (SELECT client_id FROM links)
+"""
+
+CLIENT_ACCOUNTS_SQL = _LISTED_SQL + """
+SELECT account_id, name FROM listed
+WHERE account_id NOT IN (SELECT replace(account_id, '-', '') FROM ad_accounts WHERE network = 'google' AND is_manager)
+"""
+
+ACCOUNT_ADJACENCY_SQL = _LISTED_SQL + """
+, ids AS (SELECT manager_id AS account_id FROM links UNION SELECT client_id FROM links)
+SELECT account_id,
+       coalesce((SELECT list_sort(list(DISTINCT client_id)) FROM links WHERE manager_id = ids.account_id), [])
+         AS children,
+       coalesce((SELECT list_sort(list(DISTINCT manager_id)) FROM links WHERE client_id = ids.account_id), [])
+         AS parents
+FROM ids
+"""
+
+ACCOUNT_HIERARCHY_SQL = _LISTED_SQL + """
+, roots AS (SELECT account_id FROM listed WHERE account_id NOT IN (SELECT client_id FROM links)),
+walk AS (
+  WITH RECURSIVE w(root_id, account_id, depth, path) AS (
+    SELECT account_id, account_id, 0, [account_id] FROM roots
+    UNION ALL
+    SELECT w.root_id, l.client_id, w.depth + 1, list_append(w.path, l.client_id)
+    FROM w JOIN links l ON l.manager_id = w.account_id WHERE NOT list_contains(w.path, l.client_id)
+  ) SELECT * FROM w
+)
+SELECT root_id, walk.account_id, listed.name, CAST(depth AS INTEGER) AS depth, path
+FROM walk LEFT JOIN listed USING (account_id)
+"""

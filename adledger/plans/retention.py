@@ -120,3 +120,71 @@ def retention_rates(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
 
 def retention_cohort_backfill(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return cohort_backfill(load(spark, data_dir, "af_retention_report"), load(spark, data_dir, "report_fetches"), as_of)
+
+
+# Reference SQL (DuckDB) over the input tables as views.
+
+RETENTION_ROWS_SQL = """
+WITH ok AS (
+  SELECT fetch_id, app_id, platform, fetched_at, from_day, to_day FROM report_fetches
+  WHERE source = 'af_retention' AND http_status = 200
+), cov AS (
+  SELECT app_id, platform, CAST(unnest(generate_series(from_day, to_day, INTERVAL 1 DAY)) AS DATE) AS stats_day,
+         fetch_id, fetched_at FROM ok
+), win AS (
+  SELECT app_id, platform, stats_day, fetch_id FROM cov
+  QUALIFY row_number() OVER (PARTITION BY app_id, platform, stats_day ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT CAST(try_strptime(install_time, '%Y-%m-%d') AS DATE) AS stats_day, win.app_id, win.platform, media_source,
+       partner, campaign AS campaign_name, geo AS country, installs,
+       uu_complete_registration AS complete_reg_uniq_user, ec_complete_registration AS complete_reg_event_counter,
+       retention_day_1, retention_day_7, retention_day_14, retention_day_30, r.fetch_id, row_no
+FROM af_retention_report r
+JOIN win ON win.fetch_id = r.fetch_id AND win.stats_day = CAST(try_strptime(r.install_time, '%Y-%m-%d') AS DATE)
+"""
+
+RETENTION_RATES_SQL = f"""
+WITH d AS ({RETENTION_ROWS_SQL})
+SELECT media_source, platform, CAST(sum(installs) AS BIGINT) AS installs,
+  CAST(sum(retention_day_1) FILTER (WHERE stats_day <= DATE '2024-05-29' - 1) AS DOUBLE)
+    / nullif(sum(installs) FILTER (WHERE stats_day <= DATE '2024-05-29' - 1), 0) AS rate_1,
+  CAST(sum(retention_day_7) FILTER (WHERE stats_day <= DATE '2024-05-29' - 7) AS DOUBLE)
+    / nullif(sum(installs) FILTER (WHERE stats_day <= DATE '2024-05-29' - 7), 0) AS rate_7,
+  CAST(sum(retention_day_14) FILTER (WHERE stats_day <= DATE '2024-05-29' - 14) AS DOUBLE)
+    / nullif(sum(installs) FILTER (WHERE stats_day <= DATE '2024-05-29' - 14), 0) AS rate_14,
+  CAST(sum(retention_day_30) FILTER (WHERE stats_day <= DATE '2024-05-29' - 30) AS DOUBLE)
+    / nullif(sum(installs) FILTER (WHERE stats_day <= DATE '2024-05-29' - 30), 0) AS rate_30
+FROM d GROUP BY ALL
+"""
+
+RETENTION_SUMMARY_SQL = f"""
+WITH d AS ({RETENTION_ROWS_SQL}),
+e AS (SELECT * FROM d WHERE country IS NOT NULL AND platform IS NOT NULL AND media_source IS NOT NULL
+      AND lower(country) <> 'all' AND lower(platform) <> 'all' AND lower(media_source) <> 'all'),
+s AS (
+  SELECT stats_day, country, platform, media_source, CAST(sum(installs) AS BIGINT) AS installs,
+         CAST(grouping(country, platform, media_source) AS INTEGER) AS grouping_id
+  FROM e GROUP BY GROUPING SETS ((stats_day, country, platform), (stats_day, country, media_source),
+    (stats_day, platform, media_source), (stats_day, country), (stats_day, platform), (stats_day, media_source),
+    (stats_day))
+)
+SELECT stats_day, country, platform, media_source, 0 AS grouping_id, installs, partner, campaign_name, app_id,
+       complete_reg_uniq_user, complete_reg_event_counter, retention_day_1, retention_day_7, retention_day_14,
+       retention_day_30, fetch_id, row_no FROM d
+UNION ALL
+SELECT stats_day, CASE WHEN grouping_id & 4 <> 0 THEN 'all' ELSE country END,
+       CASE WHEN grouping_id & 2 <> 0 THEN 'all' ELSE platform END,
+       CASE WHEN grouping_id & 1 <> 0 THEN 'all' ELSE media_source END,
+       grouping_id, installs, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM s
+"""
+
+COHORT_BACKFILL_SQL = RETENTION_ROWS_SQL.replace(
+    "WHERE source = 'af_retention' AND http_status = 200",
+    "WHERE source = 'af_retention' AND http_status = 200 AND fetched_at < TIMESTAMPTZ '2024-05-30 00:00:00+00'",
+)
+COHORT_BACKFILL_SQL = f"""
+WITH d AS ({COHORT_BACKFILL_SQL})
+SELECT stats_day, app_id, platform, media_source, country, installs, retention_day_1, retention_day_7,
+       retention_day_30, fetch_id, row_no
+FROM d WHERE stats_day BETWEEN DATE '2024-04-29' AND DATE '2024-05-28'
+"""

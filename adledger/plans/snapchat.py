@@ -121,3 +121,54 @@ def snapchat_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapchat_day_bounds(spark: SparkSession, data_dir: str, from_day: dt.date = DEFAULT_RANGE[0],
                         to_day: dt.date = DEFAULT_RANGE[1]) -> DataFrame:
     return day_bounds(load(spark, data_dir, "ad_accounts"), from_day, to_day)
+
+
+# Reference SQL (DuckDB) over the input tables as views.
+
+CAMPAIGN_DIMENSION_SQL = """
+WITH ok AS (SELECT fetch_id, fetched_at FROM report_fetches WHERE http_status = 200),
+r AS (SELECT c.fetch_id, ok.fetched_at, c.campaign AS c FROM snap_campaigns c JOIN ok USING (fetch_id)),
+firsts AS (SELECT c.id AS campaign_id, min(fetched_at) AS first_seen FROM r GROUP BY ALL),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY fetched_at DESC, fetch_id DESC,
+                                                                          c.updated_at DESC) = 1)
+SELECT c.id AS campaign_id, c.ad_account_id, c.name, c.status, c.objective, c.start_time, c.created_at,
+       c.updated_at, c.measurement_spec.android_app_url AS android_app_url,
+       c.measurement_spec.ios_app_id AS ios_app_id, firsts.first_seen
+FROM latest JOIN firsts ON firsts.campaign_id = latest.c.id
+"""
+
+SNAPCHAT_DAILY_SQL = f"""
+WITH ok AS (SELECT fetch_id, fetched_at FROM report_fetches WHERE http_status = 200),
+l1 AS (SELECT s.fetch_id, ok.fetched_at, s.campaign_id, unnest(s.timeseries_stats) AS ts
+       FROM snap_stats s JOIN ok USING (fetch_id) WHERE s.request_status = 'SUCCESS'),
+l2 AS (SELECT fetch_id, fetched_at, campaign_id, unnest(ts.timeseries_stat.timeseries) AS b FROM l1),
+buckets AS (
+  SELECT campaign_id, CAST(substr(b.start_time, 1, 10) AS DATE) AS day, b.stats.impressions AS paid_impressions,
+         b.stats.total_installs AS total_installs, b.stats.spend AS orig_spend, b.stats.swipes AS swipe_ups
+  FROM l2 QUALIFY row_number() OVER (PARTITION BY campaign_id, CAST(substr(b.start_time, 1, 10) AS DATE)
+                                     ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), dim AS ({CAMPAIGN_DIMENSION_SQL}),
+j AS (SELECT b.*, d.*, string_split(d.name, '_') AS t FROM buckets b LEFT JOIN dim d USING (campaign_id))
+SELECT day, campaign_id, ad_account_id, status, start_time AS campaign_start_time, name, created_at, updated_at,
+       android_app_url, ios_app_id, objective, paid_impressions, total_installs, orig_spend, swipe_ups,
+       CAST(orig_spend / 1000000 AS DECIMAL(19,6)) AS spend,
+       CASE WHEN paid_impressions = 0 OR paid_impressions IS NULL THEN 0.0
+            ELSE orig_spend / paid_impressions / 1000.0 END AS paid_ecpm,
+       CASE WHEN swipe_ups = 0 OR swipe_ups IS NULL THEN 0.0 ELSE orig_spend / 1000000.0 / swipe_ups END AS ecpsu,
+       CASE WHEN total_installs = 0 OR total_installs IS NULL THEN 0.0
+            ELSE orig_spend / 1000000.0 / total_installs END AS ecpi,
+       CASE WHEN coalesce(len(t), 0) >= 5 THEN t[3] ELSE 'UNKNOWN' END AS country,
+       CASE WHEN coalesce(len(t), 0) >= 5 THEN t[5] ELSE 'UNKNOWN' END AS your_code,
+       CASE WHEN coalesce(len(t), 0) >= 5 THEN t[4] ELSE 'UNKNOWN' END AS account_code,
+       CASE WHEN coalesce(len(t), 0) >= 5 THEN upper(t[2]) ELSE 'UNKNOWN' END AS os
+FROM j
+"""
+
+DAY_BOUNDS_SQL = """
+WITH a AS (SELECT account_id, coalesce(time_zone, 'America/Los_Angeles') AS zone FROM ad_accounts
+           WHERE network = 'snapchat'),
+d AS (SELECT CAST(unnest(generate_series(DATE '2024-03-01', DATE '2024-05-29', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT account_id, day, zone, timezone(zone, CAST(day AS TIMESTAMP)) AS utc_start,
+       timezone(zone, CAST(day + 1 AS TIMESTAMP)) AS utc_end
+FROM a, d
+"""
