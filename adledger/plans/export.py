@@ -55,3 +55,14 @@ def snapchat_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = snapchat_daily(spark, data_dir)
     staged = export_and_reload(spark, daily, run_folder(spark, "snapchat-export"))
     return staged.select(*EXPORT_RESULT)
+
+
+# Reference SQL (DuckDB): the reloaded text holds exactly the daily rows.
+
+def _export_sql() -> str:
+    from adledger.plans.snapchat import SNAPCHAT_DAILY_SQL
+
+    return f"WITH d AS ({SNAPCHAT_DAILY_SQL}) SELECT {', '.join(EXPORT_RESULT)} FROM d"
+
+
+SNAPCHAT_EXPORT_SQL = _export_sql()

@@ -130,3 +130,73 @@ def pending_report_requests(spark: SparkSession, data_dir: str, from_day: dt.dat
 def raw_report_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: load(spark, data_dir, name) for name in REPORT_TABLES}
     return landed_counts(spark, load(spark, data_dir, "report_fetches"), tables)
+
+
+# Reference SQL (DuckDB) over the input tables as views.
+
+LATEST_PER_SCOPE_SQL = """
+WITH s AS (
+  SELECT *, count(*) OVER (PARTITION BY source, app_id, platform, account_id, campaign_id, from_day, to_day)
+              AS n_fetches
+  FROM report_fetches
+)
+SELECT source, app_id, platform, account_id, campaign_id, from_day, to_day, fetch_id, fetched_at, row_count,
+       n_fetches
+FROM s WHERE http_status = 200
+QUALIFY row_number() OVER (PARTITION BY source, app_id, platform, account_id, campaign_id, from_day, to_day
+                           ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+FETCH_HEALTH_SQL = """
+WITH m AS (
+  SELECT *, coalesce(sum(CASE WHEN http_status = 200 THEN 1 ELSE 0 END) OVER (
+              PARTITION BY source, app_id, platform, account_id, campaign_id, from_day, to_day
+              ORDER BY fetched_at, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_ok
+  FROM report_fetches
+)
+SELECT source, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_day, count(*) AS requests,
+       count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS failed,
+       count(*) FILTER (WHERE http_status = 200 AND row_count = 0) AS empty,
+       count(*) FILTER (WHERE http_status = 200 AND prior_ok > 0) AS restated,
+       CAST(coalesce(sum(row_count) FILTER (WHERE http_status = 200), 0) AS BIGINT) AS rows
+FROM m GROUP BY ALL
+"""
+
+LANDED_COUNTS_SQL = """
+WITH c AS (
+  SELECT fetch_id, count(*) AS n FROM af_ad_report GROUP BY ALL
+  UNION ALL SELECT fetch_id, count(*) FROM af_retention_report GROUP BY ALL
+  UNION ALL SELECT fetch_id, count(*) FROM gads_report_lines GROUP BY ALL
+  UNION ALL SELECT fetch_id, count(*) FROM fb_insights GROUP BY ALL
+  UNION ALL SELECT fetch_id, count(*) FROM snap_campaigns GROUP BY ALL
+  UNION ALL SELECT fetch_id, count(*) FROM snap_stats GROUP BY ALL
+)
+SELECT f.source, CAST(f.fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_day, f.fetch_id,
+       CAST(CASE WHEN f.source IN ('gads_cost', 'gads_conv') THEN greatest(coalesce(c.n, 0) - 3, 0)
+                 ELSE coalesce(c.n, 0) END AS BIGINT) AS landed_rows
+FROM report_fetches f LEFT JOIN c USING (fetch_id) WHERE f.http_status = 200
+"""
+
+PENDING_REQUESTS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-03-01', DATE '2024-05-29', INTERVAL 1 DAY)) AS DATE) AS d),
+starts AS (SELECT CAST(unnest(generate_series(DATE '2024-03-01', DATE '2024-05-29', INTERVAL 10 DAY)) AS DATE) AS d),
+planned AS (
+  SELECT 'fb_insights' AS source, CAST(NULL AS VARCHAR) AS app_id, CAST(NULL AS VARCHAR) AS platform, account_id,
+         d AS from_day, d AS to_day
+  FROM ad_accounts, days
+  WHERE network = 'facebook' AND start_date <= DATE '2024-05-29' AND end_date >= DATE '2024-03-01'
+  UNION ALL
+  SELECT s, NULL, NULL, account_id, d, d FROM ad_accounts, days, (VALUES ('gads_cost'), ('gads_conv')) v(s)
+  WHERE network = 'google' AND NOT is_manager
+  UNION ALL
+  SELECT 'af_retention', app_id, platform, NULL, d, least(d + 9, DATE '2024-05-29')
+  FROM (SELECT DISTINCT app_id, platform FROM report_fetches WHERE app_id IS NOT NULL AND platform IS NOT NULL), starts
+),
+done AS (SELECT DISTINCT source, app_id, platform, replace(account_id, '-', '') AS account_id, from_day, to_day
+         FROM report_fetches WHERE http_status = 200)
+SELECT * FROM planned p WHERE NOT EXISTS (
+  SELECT 1 FROM done WHERE done.source = p.source AND done.app_id IS NOT DISTINCT FROM p.app_id
+    AND done.platform IS NOT DISTINCT FROM p.platform
+    AND done.account_id IS NOT DISTINCT FROM replace(p.account_id, '-', '')
+    AND done.from_day = p.from_day AND done.to_day = p.to_day)
+"""

@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions import country_alias, platform_label, retargeting_flag
+from adledger.plans.attribution import ATTRIBUTION_ADS_SQL as _ADS
 from adledger.plans.attribution import load_attribution_ads, rollup
+from adledger.plans.facebook import FACEBOOK_DAILY_SQL as _FB
 from adledger.plans.facebook import facebook_ads
+from adledger.plans.google import GOOGLE_COST_SQL as _COST
 from adledger.plans.google import google_cost
 from adledger.sources import load
 
@@ -245,3 +248,123 @@ def report_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_conflicts(load(spark, data_dir, "ad_accounts"), load(spark, data_dir, "account_codes"))
+
+
+# Reference SQL (DuckDB) over the input tables as views.
+
+_INPUTS_SQL = f"""
+WITH cost AS ({_COST}), fb AS ({_FB}), ads AS ({_ADS}),
+by_campaign AS (SELECT stats_day, campaign_id, CAST(sum(installs) AS BIGINT) AS af_install,
+                       CAST(sum(retention_day_1) AS BIGINT) AS af_day1
+                FROM ads WHERE campaign_id IS NOT NULL GROUP BY ALL),
+by_ad AS (SELECT stats_day, ad_id, CAST(sum(installs) AS BIGINT) AS af_install,
+                 CAST(sum(retention_day_1) AS BIGINT) AS af_day1
+          FROM ads WHERE ad_id IS NOT NULL GROUP BY ALL)
+"""
+
+UNIFIED_FACT_SQL = _INPUTS_SQL + """
+, g AS (
+  SELECT DISTINCT c.stats_day, account_name, account_id, campaign_name, c.campaign_id, '--' AS adset_name,
+         '0' AS adset_id, '--' AS ad_name, '0' AS ad_id,
+         CASE WHEN platform = 'android' THEN 'Android' ELSE 'iOS' END AS platform,
+         CASE WHEN upper(country) = 'UK' THEN 'GB' ELSE country END AS country,
+         impressions, CAST(0 AS BIGINT) AS views, clicks, CAST(0 AS BIGINT) AS unique_link_clicks,
+         CAST(conversions AS DECIMAL(19,2)) AS conversions, cost, false AS is_retargeting, af_install, af_day1
+  FROM cost c LEFT JOIN by_campaign b ON b.stats_day = c.stats_day AND b.campaign_id = c.campaign_id
+), f AS (
+  SELECT DISTINCT f.stats_day, account_name, account_id, campaign_name, campaign_id, adset_name, adset_id,
+         ad_name, f.ad_id, CASE WHEN platform = 'android' THEN 'Android' ELSE 'iOS' END AS platform,
+         CASE WHEN upper(country) = 'UK' THEN 'GB' ELSE country END AS country,
+         impressions, action_video_view AS views, action_link_click AS clicks,
+         uniq_action_link_click AS unique_link_clicks,
+         CAST(action_mobile_app_install AS DECIMAL(19,2)) AS conversions, spend AS cost,
+         coalesce(contains(lower(campaign_name), 'retargeting'), false) AS is_retargeting, af_install, af_day1
+  FROM fb f LEFT JOIN by_ad b ON b.stats_day = f.stats_day AND b.ad_id = f.ad_id
+), u AS (SELECT * FROM g UNION ALL SELECT * FROM f),
+codes AS (SELECT DISTINCT account_id, code, media_source FROM account_codes)
+SELECT u.*, codes.code, codes.media_source FROM u LEFT JOIN codes USING (account_id)
+"""
+
+SPEND_BY_CODE_SQL = f"""
+WITH fact AS ({UNIFIED_FACT_SQL})
+SELECT stats_day, code, media_source, CAST(sum(cost) AS DECIMAL(19,6)) AS cost,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(af_install) AS BIGINT) AS af_install
+FROM fact GROUP BY ALL
+"""
+
+_SPEND_SQL = _INPUTS_SQL + """
+, spend AS (
+  SELECT 'google' AS network, stats_day, campaign_id AS key_id, campaign_id, cost FROM cost
+  UNION ALL SELECT 'facebook', stats_day, ad_id, campaign_id, spend FROM fb
+), installs AS (
+  SELECT 'google' AS network, stats_day, campaign_id AS key_id, af_install FROM by_campaign
+  UNION ALL SELECT 'facebook', stats_day, ad_id, af_install FROM by_ad
+)
+"""
+
+COST_PER_INSTALL_SQL = _SPEND_SQL + """
+, dc AS (SELECT network, stats_day, CAST(sum(cost) AS DECIMAL(19,6)) AS cost FROM spend GROUP BY ALL),
+di AS (SELECT network, stats_day, CAST(sum(af_install) AS BIGINT) AS installs FROM installs i
+       WHERE EXISTS (SELECT 1 FROM spend s WHERE s.network = i.network AND s.stats_day = i.stats_day
+                     AND s.key_id = i.key_id) GROUP BY ALL)
+SELECT network, stats_day, cost, installs,
+       CASE WHEN installs = 0 OR installs IS NULL THEN NULL ELSE CAST(cost AS DOUBLE) / installs END AS cpi
+FROM dc LEFT JOIN di USING (network, stats_day)
+"""
+
+RECONCILIATION_SQL = _SPEND_SQL + """
+, sk AS (SELECT network, stats_day, key_id, sum(cost) AS cost FROM spend GROUP BY ALL),
+ss AS (SELECT network, stats_day, count(*) AS spend_keys,
+              count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM installs i WHERE i.network = sk.network
+                               AND i.stats_day = sk.stats_day AND i.key_id = sk.key_id)) AS spend_keys_unmatched,
+              sum(cost) FILTER (WHERE NOT EXISTS (SELECT 1 FROM installs i WHERE i.network = sk.network
+                               AND i.stats_day = sk.stats_day AND i.key_id = sk.key_id)) AS cost_unmatched
+       FROM sk GROUP BY ALL),
+orphan AS (SELECT * FROM installs i
+           WHERE EXISTS (SELECT 1 FROM sk WHERE sk.network = i.network AND sk.key_id = i.key_id)
+             AND NOT EXISTS (SELECT 1 FROM sk WHERE sk.network = i.network AND sk.key_id = i.key_id
+                             AND sk.stats_day = i.stats_day)),
+os AS (SELECT network, stats_day, count(*) AS install_keys_unmatched, sum(af_install) AS installs_unmatched
+       FROM orphan GROUP BY ALL)
+SELECT network, stats_day, CAST(coalesce(spend_keys, 0) AS BIGINT) AS spend_keys,
+       CAST(coalesce(spend_keys_unmatched, 0) AS BIGINT) AS spend_keys_unmatched,
+       CAST(coalesce(cost_unmatched, 0) AS DECIMAL(19,6)) AS cost_unmatched,
+       CAST(coalesce(install_keys_unmatched, 0) AS BIGINT) AS install_keys_unmatched,
+       CAST(coalesce(installs_unmatched, 0) AS BIGINT) AS installs_unmatched
+FROM ss FULL JOIN os USING (network, stats_day)
+"""
+
+ROAS_SQL = _SPEND_SQL + """
+, c AS (SELECT campaign_id, sum(cost) AS cost FROM spend GROUP BY ALL HAVING sum(cost) > 0),
+r AS (SELECT campaign_id, sum(revenue) AS revenue FROM ads WHERE campaign_id IS NOT NULL GROUP BY ALL)
+SELECT campaign_id, CAST(cost AS DECIMAL(19,6)) AS cost, CAST(coalesce(revenue, 0) AS DECIMAL(19,6)) AS revenue,
+       CAST(coalesce(revenue, 0) AS DOUBLE) / CAST(cost AS DOUBLE) AS roas
+FROM c LEFT JOIN r USING (campaign_id)
+"""
+
+CODE_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT account_id, code, media_source FROM account_codes),
+n AS (SELECT account_id, count(*) AS n_codes, list_sort(list(DISTINCT code) FILTER (WHERE code IS NOT NULL)) AS codes
+      FROM p GROUP BY ALL)
+SELECT a.account_id, a.network, CAST(coalesce(n.n_codes, 0) AS BIGINT) AS n_codes, coalesce(n.codes, []) AS codes
+FROM ad_accounts a LEFT JOIN n USING (account_id)
+WHERE NOT a.is_manager AND coalesce(n.n_codes, 0) <> 1
+"""
+
+def _delivery_sql() -> str:
+    from adledger.plans.snapchat import SNAPCHAT_DAILY_SQL
+
+    return _INPUTS_SQL + f"""
+, snap AS ({SNAPCHAT_DAILY_SQL}),
+u AS (
+  SELECT 'google' AS network, stats_day, campaign_id, impressions, clicks, cost FROM cost
+  UNION ALL SELECT 'facebook', stats_day, campaign_id, impressions, action_link_click, spend FROM fb
+  UNION ALL SELECT 'snapchat', day, campaign_id, paid_impressions, swipe_ups, spend FROM snap
+)
+SELECT network, stats_day, campaign_id, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(cost) AS DECIMAL(19,6)) AS cost
+FROM u GROUP BY ALL
+"""
+
+
+REPORT_DELIVERY_SQL = _delivery_sql()
