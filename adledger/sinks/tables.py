@@ -62,8 +62,12 @@ class StoredTable:
         return self.read().where(F.col(self.partition_col).isin(list(days)))
 
     def _insert(self, rows: DataFrame) -> None:
+        """Overwrite the partitions ``rows`` has rows for, and no others."""
         (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(self.name))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition_col).parquet(self.location))
+        self.spark.sql(f"REFRESH TABLE {_quote(self.name)}")
+        self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
 
     def _clear(self, day: dt.date) -> None:
         nulls = ", ".join(
