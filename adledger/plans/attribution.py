@@ -253,3 +253,11 @@ FROM ends e JOIN dated USING (app_id, platform, stats_day)
 LEFT JOIN n f ON f.fetch_id = e.first_fetch AND f.stats_day = e.stats_day
 LEFT JOIN n l ON l.fetch_id = e.latest_fetch AND l.stats_day = e.stats_day
 """
+
+
+def attribution_ads_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined tracker ad rows: install day unparseable or outside the
+    request range of a successful fetch, with the raw install_time."""
+    rejected = rejected_ad_rows(load(spark, data_dir, "af_ad_report"), load(spark, data_dir, "report_fetches"))
+    return rejected.select("fetch_id", "row_no", "app_id", "platform", "install_time", "stats_day", "from_day",
+                           "to_day", F.col("status").alias("reason"))
