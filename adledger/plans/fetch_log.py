@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions import strip_dashes, utc_date
@@ -30,16 +30,23 @@ RETENTION_WINDOW_DAYS = 10
 def fetch_health(fetches: DataFrame) -> DataFrame:
     """Per source and UTC fetch day: requests, failures, empty successes,
     restatements (a successful fetch of a scope that already had one) and
-    rows landed by successful fetches."""
+    rows landed by successful fetches.
+
+    The first successful fetch of each scope is a partial aggregate; joining
+    it back on the unique fetch id marks every later success as a
+    restatement, so a scope fetched very often never gathers in one task."""
     ok = is_successful()
-    w = Window.partitionBy(*[F.col(c) for c in SCOPE_COLUMNS]).orderBy("fetched_at", "fetch_id")
-    prior_ok = F.sum(F.when(ok, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = fetches.withColumn("_prior_ok", F.coalesce(prior_ok, F.lit(0)))
+    firsts = (
+        fetches.where(ok).groupBy(*SCOPE_COLUMNS)
+        .agg(F.min(F.struct("fetched_at", "fetch_id")).alias("f"))
+        .select(F.col("f.fetch_id").alias("fetch_id"), F.lit(True).alias("_first"))
+    )
+    marked = fetches.join(firsts, "fetch_id", "left")
     return marked.groupBy("source", utc_date("fetched_at").alias("fetch_day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(~ok, 1)).alias("failed"),
         F.count(F.when(ok & (F.col("row_count") == 0), 1)).alias("empty"),
-        F.count(F.when(ok & (F.col("_prior_ok") > 0), 1)).alias("restated"),
+        F.count(F.when(ok & F.col("_first").isNull(), 1)).alias("restated"),
         F.coalesce(F.sum(F.when(ok, F.col("row_count"))), F.lit(0)).cast("bigint").alias("rows"),
     )
 

@@ -111,6 +111,21 @@ def client_accounts(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     return listed.join(managers, listed.account_id == managers._mgr, "left_anti")
 
 
+def conversion_coverage(conversions: DataFrame, types: DataFrame) -> DataFrame:
+    """Conversions per day and reported name with whether the name counts as
+    an install (``is_cal = 1``, any case) and whether the lookup lists it at
+    all, so new or renamed conversion actions show up before they silently
+    drop out of the install count."""
+    lookup = types.groupBy(F.lower("conversion_name").alias("_name")).agg(
+        F.max(F.col("is_cal") == 1).alias("whitelisted"))
+    per_name = conversions.groupBy("stats_day", "conversion_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("conversions").alias("conversions"))
+    joined = per_name.join(F.broadcast(lookup), F.lower(per_name.conversion_name) == lookup._name, "left")
+    return joined.select(
+        "stats_day", "conversion_name", "rows", F.col("conversions").cast("decimal(19,2)").alias("conversions"),
+        F.col("_name").isNotNull().alias("listed"), F.coalesce("whitelisted", F.lit(False)).alias("whitelisted"))
+
+
 # Jobs over a data folder ------------------------------------------------------------
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -126,6 +141,10 @@ def google_conversions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_rows(*_inputs(spark, data_dir)).select(*CONVERSION_COLUMNS)
 
 
+def google_conversion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conversion_coverage(conversion_rows(*_inputs(spark, data_dir)), load(spark, data_dir, "conversion_types"))
+
+
 def google_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return framing(load(spark, data_dir, "gads_report_lines"))
 
@@ -301,3 +320,12 @@ walk AS (
 SELECT root_id, walk.account_id, listed.name, CAST(depth AS INTEGER) AS depth, path
 FROM walk LEFT JOIN listed USING (account_id)
 """
+
+CONVERSION_COVERAGE_SQL = f"""
+WITH c AS ({CONVERSION_ROWS_SQL}),
+lookup AS (SELECT lower(conversion_name) AS name, bool_or(is_cal = 1) AS whitelisted FROM conversion_types GROUP BY ALL),
+p AS (SELECT stats_day, conversion_name, count(*) AS rows, sum(conversions) AS conversions FROM c GROUP BY ALL)
+SELECT stats_day, conversion_name, rows, CAST(conversions AS DECIMAL(19,2)) AS conversions,
+       lookup.name IS NOT NULL AS listed, coalesce(lookup.whitelisted, false) AS whitelisted
+FROM p LEFT JOIN lookup ON lookup.name = lower(p.conversion_name)
+"""

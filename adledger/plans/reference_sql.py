@@ -27,6 +27,8 @@ SQL_BY_RESULT: dict[str, str] = {
     "google_conversions_daily": google.CONVERSION_ROWS_SQL,
     "google_budget_utilization": google.BUDGET_UTILIZATION_SQL,
     "google_report_rejects": google.REPORT_REJECTS_SQL,
+    "google_conversion_coverage": google.CONVERSION_COVERAGE_SQL,
+    "snapchat_stats_errors": snapchat.STATS_ERRORS_SQL,
     "google_account_dedupe": google.ACCOUNT_DEDUPE_SQL,
     "google_account_roots": google.ACCOUNT_ROOTS_SQL,
     "google_client_accounts": google.CLIENT_ACCOUNTS_SQL,
@@ -75,6 +77,8 @@ JOBS = {
     "google_conversions_daily": google.google_conversions_daily,
     "google_budget_utilization": google.google_budget_utilization,
     "google_report_rejects": google.google_report_rejects,
+    "google_conversion_coverage": google.google_conversion_coverage,
+    "snapchat_stats_errors": snapchat.snapchat_stats_errors,
     "google_account_dedupe": google.google_account_dedupe,
     "google_account_roots": google.google_account_roots,
     "google_client_accounts": google.google_client_accounts,

@@ -104,6 +104,37 @@ def day_bounds(accounts: DataFrame, from_day: dt.date, to_day: dt.date, default_
     )
 
 
+ZONE_IN_MESSAGE = r"([A-Z][A-Za-z]+/[A-Za-z_]+(?:/[A-Za-z_]+)?)"
+
+
+def stats_errors(stats: DataFrame, listings: DataFrame, accounts: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Failed stats requests per campaign and requested local day: error
+    codes, the account time zone an error message names, the zone on file
+    for the account, and whether a successful response for the same
+    campaign and day followed.  A named zone that differs from the one on
+    file points at an account whose day bounds are computed in the wrong
+    zone."""
+    rows = stats.join(successful(fetches).select("fetch_id", "fetched_at"), "fetch_id").select(
+        "campaign_id", F.to_date(F.substring("start_time", 1, 10)).alias("day"), "request_status", "error_code",
+        F.nullif(F.regexp_extract("debug_message", ZONE_IN_MESSAGE, 1), F.lit("")).alias("named_zone"),
+        "fetched_at")
+    is_error = F.col("request_status") != "SUCCESS"
+    per_day = rows.groupBy("campaign_id", "day").agg(
+        F.count(F.when(is_error, 1)).alias("errors"),
+        F.sort_array(F.collect_set(F.when(is_error, F.col("error_code")))).alias("error_codes"),
+        F.max(F.when(is_error, F.col("named_zone"))).alias("named_zone"),
+        F.max(F.when(is_error, F.col("fetched_at"))).alias("_last_error"),
+        F.max(F.when(~is_error, F.col("fetched_at"))).alias("_last_ok"),
+    ).where(F.col("errors") > 0)
+    owners = campaign_dimension(listings, fetches).select("campaign_id", "ad_account_id")
+    zones = accounts.where(F.col("network") == "snapchat").select(
+        F.col("account_id").alias("ad_account_id"), F.col("time_zone").alias("zone_on_file"))
+    out = per_day.join(owners, "campaign_id", "left").join(zones, "ad_account_id", "left")
+    return out.select(
+        "campaign_id", "day", "ad_account_id", "errors", "error_codes", "named_zone", "zone_on_file",
+        F.coalesce(F.col("_last_ok") > F.col("_last_error"), F.lit(False)).alias("recovered"))
+
+
 # Jobs over a data folder ------------------------------------------------------------
 
 DEFAULT_RANGE = (dt.date(2024, 3, 1), dt.date(2024, 5, 29))
@@ -118,6 +149,11 @@ def snapchat_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                            load(spark, data_dir, "report_fetches"))
 
 
+def snapchat_stats_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats_errors(load(spark, data_dir, "snap_stats"), load(spark, data_dir, "snap_campaigns"),
+                        load(spark, data_dir, "ad_accounts"), load(spark, data_dir, "report_fetches"))
+
+
 def snapchat_day_bounds(spark: SparkSession, data_dir: str, from_day: dt.date = DEFAULT_RANGE[0],
                         to_day: dt.date = DEFAULT_RANGE[1]) -> DataFrame:
     return day_bounds(load(spark, data_dir, "ad_accounts"), from_day, to_day)
@@ -172,3 +208,24 @@ SELECT account_id, day, zone, timezone(zone, CAST(day AS TIMESTAMP)) AS utc_star
        timezone(zone, CAST(day + 1 AS TIMESTAMP)) AS utc_end
 FROM a, d
 """
+
+STATS_ERRORS_SQL = f"""
+WITH ok AS (SELECT fetch_id, fetched_at FROM report_fetches WHERE http_status = 200),
+r AS (SELECT campaign_id, CAST(substr(start_time, 1, 10) AS DATE) AS day, request_status, error_code,
+             nullif(regexp_extract(debug_message, '([A-Z][A-Za-z]+/[A-Za-z_]+(?:/[A-Za-z_]+)?)', 1), '') AS named_zone,
+             fetched_at
+      FROM snap_stats JOIN ok USING (fetch_id)),
+d AS (SELECT campaign_id, day, count(*) FILTER (WHERE request_status <> 'SUCCESS') AS errors,
+             list_sort(list(DISTINCT error_code) FILTER (WHERE request_status <> 'SUCCESS' AND error_code IS NOT NULL))
+               AS error_codes,
+             max(named_zone) FILTER (WHERE request_status <> 'SUCCESS') AS named_zone,
+             max(fetched_at) FILTER (WHERE request_status <> 'SUCCESS') AS last_error,
+             max(fetched_at) FILTER (WHERE request_status = 'SUCCESS') AS last_ok
+      FROM r GROUP BY ALL HAVING count(*) FILTER (WHERE request_status <> 'SUCCESS') > 0),
+dim AS ({CAMPAIGN_DIMENSION_SQL})
+SELECT d.campaign_id, d.day, dim.ad_account_id, d.errors, coalesce(d.error_codes, []) AS error_codes, d.named_zone,
+       a.time_zone AS zone_on_file, coalesce(d.last_ok > d.last_error, false) AS recovered
+FROM d LEFT JOIN dim USING (campaign_id)
+LEFT JOIN (SELECT account_id, time_zone FROM ad_accounts WHERE network = 'snapchat') a
+  ON a.account_id = dim.ad_account_id
+"""
