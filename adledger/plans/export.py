@@ -10,11 +10,11 @@ their shortest exact form, so reading the text back gives the same values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adledger.plans.snapchat import DAILY_COLUMNS, EXPORT_FIELDS, snapchat_daily
 from adledger.session import run_folder
+from adledger.sinks import by_partition
 
 EXPORT_RESULT = ["day", "campaign_id", "ad_account_id", "paid_impressions", "total_installs", "orig_spend",
                  "swipe_ups", "spend", "paid_ecpm", "ecpsu", "ecpi"]
@@ -30,7 +30,7 @@ def export_schema(daily: DataFrame) -> StructType:
 
 def write_tsv(daily: DataFrame, path: str) -> None:
     """Headerless, unquoted tab-separated text partitioned by day."""
-    (daily.select(*EXPORT_FIELDS, "day").write.mode("errorifexists").partitionBy("day")
+    (by_partition(daily.select(*EXPORT_FIELDS, "day"), "day").write.mode("errorifexists").partitionBy("day")
      .options(**TEXT_OPTIONS).csv(path))
 
 

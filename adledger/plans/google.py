@@ -79,9 +79,11 @@ def account_platform(cost: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def whitelisted_conversions(conversions: DataFrame, types: DataFrame) -> DataFrame:
     """Sum of whitelisted (``is_cal = 1``) conversions per day and campaign;
-    names match ignoring case.  The whitelist is a fixed, small lookup."""
+    names match ignoring case.  The whitelist joins without a hint: Spark
+    broadcasts it when its measured size is under the broadcast threshold
+    and shuffles it otherwise."""
     allowed = types.where(F.col("is_cal") == 1).select(F.lower("conversion_name").alias("_name")).distinct()
-    matched = conversions.join(F.broadcast(allowed), F.lower(conversions.conversion_name) == allowed._name,
+    matched = conversions.join(allowed, F.lower(conversions.conversion_name) == allowed._name,
                                "left_semi")
     return matched.groupBy("stats_day", "campaign_id").agg(F.sum("conversions").alias("conversions"))
 
@@ -120,7 +122,7 @@ def conversion_coverage(conversions: DataFrame, types: DataFrame) -> DataFrame:
         F.max(F.col("is_cal") == 1).alias("whitelisted"))
     per_name = conversions.groupBy("stats_day", "conversion_name").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("conversions").alias("conversions"))
-    joined = per_name.join(F.broadcast(lookup), F.lower(per_name.conversion_name) == lookup._name, "left")
+    joined = per_name.join(lookup, F.lower(per_name.conversion_name) == lookup._name, "left")
     return joined.select(
         "stats_day", "conversion_name", "rows", F.col("conversions").cast("decimal(19,2)").alias("conversions"),
         F.col("_name").isNotNull().alias("listed"), F.coalesce("whitelisted", F.lit(False)).alias("whitelisted"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions import utc_date
+from adledger.sinks.tables import by_partition
 from adledger.sources.fetches import successful
 
 
@@ -25,7 +26,7 @@ def land_table(spark: SparkSession, rows: DataFrame, fetches: DataFrame, target:
     tagged.where(F.lit(False)).write.mode("append").partitionBy("source", "fetch_day").parquet(target)
     landed = spark.read.schema(tagged.schema).parquet(target).select("fetch_id").distinct()
     new = tagged.join(landed, "fetch_id", "left_anti")
-    new.write.mode("append").partitionBy("source", "fetch_day").parquet(target)
+    by_partition(new, "source", "fetch_day").write.mode("append").partitionBy("source", "fetch_day").parquet(target)
     return new
 
 

@@ -26,6 +26,17 @@ from adledger.operators.latest import latest_by
 from adledger.session import run_folder
 
 
+def by_partition(rows: DataFrame, *partition_cols: str) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without this every task writes a file into every day it holds, so a
+    write makes tasks x days small files.  The rebalance hint shuffles rows
+    by partition value and lets adaptive execution merge small days and split a day
+    that is too large for one task, so a hot day never lands in one writer.
+    """
+    return rows.hint("rebalance", *partition_cols)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -63,7 +74,7 @@ class StoredTable:
 
     def _insert(self, rows: DataFrame) -> None:
         """Overwrite the partitions ``rows`` has rows for, and no others."""
-        (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        (by_partition(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]), self.partition_col)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.location))
         self.spark.sql(f"REFRESH TABLE {_quote(self.name)}")
@@ -83,7 +94,7 @@ def _stage(spark: SparkSession, rows: DataFrame, partition_col: str) -> DataFram
     read them back, cutting the lineage to the table about to be
     overwritten."""
     path = run_folder(spark, "stage")
-    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    by_partition(rows, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -15,7 +15,7 @@ the caller maps files to fetches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,14 +27,23 @@ from adledger.sources.schemas import (COUNT_COLUMNS, FACEBOOK_INSIGHT, SNAPCHAT_
 CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def _line_numbers(df: DataFrame, file_col: str = "file_path") -> Column:
-    """1-based line number within a file.  Rows of one file keep their order
-    in the scan (splits of a file are read in offset order and the generated
-    id grows within and across them), so numbering by that id restores the
-    file's line order.  Report files are one request each, so a file's rows
-    fit in one task."""
-    w = Window.partitionBy(file_col).orderBy("_seq")
-    return F.row_number().over(w).cast("int")
+def with_line_numbers(rows: DataFrame, name: str, file_col: str = "file_path") -> DataFrame:
+    """Add ``name``, the 1-based position of each row within its file.
+
+    A scan reads the splits of a file in offset order into ascending
+    partitions, and rows keep their order inside a partition.  So a row's
+    position is the number of the file's rows in earlier partitions plus its
+    rank inside its own partition.  The per-(file, partition) counts are a
+    small table; only it is ordered by a window, and the rows meet it in a
+    join on (file, partition), so no file has to fit in one task.
+    """
+    tagged = rows.withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+    splits = tagged.groupBy(file_col, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy(file_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(file_col, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col("_seq") - F.col("_first") + 1
+    return (tagged.join(offsets, [file_col, "_part"]).withColumn(name, position.cast("int"))
+            .drop("_part", "_seq", "_first", "_before"))
 
 
 def read_tracker_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
@@ -50,9 +59,9 @@ def read_tracker_csv(spark: SparkSession, path: str, headers: dict[str, str]) ->
     for header, name in headers.items():
         value = F.col(f"`{header}`") if header in present else F.lit(None).cast("string")
         cols.append(to_bigint(value).alias(name) if name in COUNT_COLUMNS else value.alias(name))
-    rows = raw.select(F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_seq"),
-                      *cols)
-    return rows.withColumn("row_no", _line_numbers(rows)).drop("_seq")
+    rows = raw.select(F.col("_metadata.file_path").alias("file_path"), *cols)
+    numbered = with_line_numbers(rows, "row_no")
+    return numbered.select("file_path", "row_no", *[c for c in rows.columns if c != "file_path"])
 
 
 def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -62,10 +71,10 @@ def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
     full = F.col("_metadata.file_path")
     rel = F.regexp_extract(full, r"(\d{8}/mcc_[^/]+/[^/]+)$", 1)
-    rows = lines.select(rel.alias("file_path"), F.monotonically_increasing_id().alias("_seq"), "value")
+    rows = with_line_numbers(lines.select(rel.alias("file_path"), "value"), "line_no")
     cells = F.transform(F.split(F.col("value"), CSV_FIELD_SPLIT),
                         lambda c: F.regexp_replace(F.regexp_replace(c, r'^"|"$', ""), '""', '"'))
-    return rows.select("file_path", _line_numbers(rows).alias("line_no"), cells.alias("cells"))
+    return rows.select("file_path", "line_no", cells.alias("cells"))
 
 
 def read_insights_json(spark: SparkSession, path: str) -> DataFrame:

@@ -104,3 +104,26 @@ def test_landing_twice_lands_each_fetch_once(spark, sf0001):
     for fid, n in expected.items():
         landed = counts.get(fid, 0) - (3 if fid in frame and counts.get(fid, 0) >= 3 else 0)
         assert landed == n, (fid, landed, n)
+
+
+def test_line_numbers_across_splits(spark):
+    # Files large enough to be read in several splits each: line i holds i.
+    root = tempfile.mkdtemp(prefix="gads-split-")
+    sizes = {"20240301/mcc_1/11.csv": 6000, "20240301/mcc_1/12.csv": 1, "20240302/mcc_fix_2/21.csv": 3500}
+    for path, n in sizes.items():
+        full = os.path.join(root, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as fh:
+            fh.writelines(f"{i},padding-{i:08d}\n" for i in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = files.read_report_tree(spark, root)
+        assert got.rdd.getNumPartitions() > 3
+        bad = got.where(F.col("line_no") != F.col("cells")[0].cast("int")).count()
+        counts = {r["file_path"]: (r["n"], r["top"]) for r in
+                  got.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"), F.max("line_no").alias("top")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert bad == 0
+    assert counts == {p: (n, n) for p, n in sizes.items()}
