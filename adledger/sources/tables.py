@@ -8,15 +8,36 @@ into the parquet scan; nothing here materialises data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
+def table_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of the parquet table at ``path``, inferred once per
+    application.
+
+    Inferring a parquet schema runs a Spark job over file footers; an input
+    table read by many jobs of one application pays it only the first time.
+    Only the schema is kept: every read still lists the files afresh, and
+    parquet binds columns by name, so a table rewritten with the same
+    columns reads its new content.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return _SCHEMAS[key]
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one input table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spark.read.schema(table_schema(spark, path)).parquet(path)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,8 +51,7 @@ def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger:
     import os
 
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(table_schema(spark, path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isdir(path):
