@@ -16,6 +16,10 @@ __all__ = [
     "platform_from_name",
     "name_tokens",
     "platform_label",
+    "PLATFORM_CODES",
+    "UNKNOWN_PLATFORM_CODE",
+    "platform_code",
+    "platform_from_code",
     "country_alias",
     "retargeting_flag",
     "last_action_value",
@@ -105,6 +109,34 @@ def platform_label(col, match: str = "android", label: str = "Android", fallback
     return F.when(F.coalesce(_c(col) == F.lit(match), F.lit(False)), F.lit(label)).otherwise(F.lit(fallback))
 
 
+# Numeric platform codes of stored report tables: android is 0; a platform
+# the map does not name, or none, is stored as 3 (unknown).
+PLATFORM_CODES = {"android": 0}
+UNKNOWN_PLATFORM_CODE = 3
+
+
+def platform_code(col, codes: dict[str, int] | None = None, unknown: int = UNKNOWN_PLATFORM_CODE) -> Column:
+    """Stored code of a platform name, matched ignoring case and outer
+    spaces; names missing from ``codes`` and NULL give ``unknown``."""
+    name = F.lower(F.trim(_c(col)))
+    out = None
+    for key, code in (codes or PLATFORM_CODES).items():
+        cond = name == F.lit(key.lower())
+        out = F.when(cond, F.lit(code)) if out is None else out.when(cond, F.lit(code))
+    return (out.otherwise(F.lit(unknown)) if out is not None else F.lit(unknown)).cast("int")
+
+
+def platform_from_code(col, codes: dict[str, int] | None = None) -> Column:
+    """Platform name of a stored code, the inverse of ``platform_code``;
+    a code the map does not name gives NULL."""
+    c = _c(col)
+    out = None
+    for key, code in (codes or PLATFORM_CODES).items():
+        cond = c == F.lit(code)
+        out = F.when(cond, F.lit(key)) if out is None else out.when(cond, F.lit(key))
+    return out if out is not None else F.lit(None).cast("string")
+
+
 def country_alias(col) -> Column:
     """``UK`` (any case) is written ``GB``; other codes are kept as they are."""
     c = _c(col)

@@ -86,3 +86,13 @@ def test_windows_cover_range_once(spark):
 def test_reversed_range_is_an_error(spark):
     with pytest.raises(ValueError):
         day_windows(spark, dt.date(2024, 1, 2), dt.date(2024, 1, 1), 10)
+
+
+def test_platform_code_round_trip(spark):
+    got = one(spark, [("android",), (" Android ",), ("ios",), ("",), (None,)], "x string", fx.platform_code("x"))
+    assert got == [0, 0, 3, 3, 3]
+    codes = {"android": 0, "ios": 1}
+    got = one(spark, [("iOS",), ("ANDROID",), ("web",)], "x string", fx.platform_code("x", codes))
+    assert got == [1, 0, 3]
+    back = one(spark, [(0,), (1,), (3,), (None,)], "x int", fx.platform_from_code("x", codes))
+    assert back == ["android", "ios", None, None]
