@@ -47,6 +47,7 @@ SQL_BY_RESULT: dict[str, str] = {
     "cost_per_install_daily": unified.COST_PER_INSTALL_SQL,
     "attribution_reconciliation": unified.RECONCILIATION_SQL,
     "campaign_roas": unified.ROAS_SQL,
+    "install_discrepancy_daily": unified.INSTALL_DISCREPANCY_SQL,
     "account_code_conflicts": unified.CODE_CONFLICTS_SQL,
     "report_delivery": unified.REPORT_DELIVERY_SQL,
     "latest_fetch_per_scope": fetch_log.LATEST_PER_SCOPE_SQL,
@@ -97,6 +98,7 @@ JOBS = {
     "cost_per_install_daily": unified.cost_per_install_daily,
     "attribution_reconciliation": unified.attribution_reconciliation,
     "campaign_roas": unified.campaign_roas,
+    "install_discrepancy_daily": unified.install_discrepancy_daily,
     "account_code_conflicts": unified.account_code_conflicts,
     "report_delivery": unified.report_delivery,
     "latest_fetch_per_scope": fetch_log.latest_fetch_per_scope,

@@ -147,6 +147,39 @@ def reconciliation(cost: DataFrame, ads: DataFrame, attribution: DataFrame) -> D
     )
 
 
+def network_reported_installs(cost: DataFrame, ads: DataFrame) -> DataFrame:
+    """Installs as each network reports them, per network, day and join id:
+    Google's whitelisted conversions of the campaign (every cost row of a
+    campaign and day carries the same corrected value, so it counts once)
+    and the sum of Facebook's app-install actions over the ad's countries."""
+    g = cost.groupBy(F.lit("google").alias("network"), "stats_day", F.col("campaign_id").alias("key_id")).agg(
+        F.max("conversions").cast("decimal(19,2)").alias("reported"))
+    f = ads.groupBy(F.lit("facebook").alias("network"), "stats_day", F.col("ad_id").alias("key_id")).agg(
+        F.sum("action_mobile_app_install").cast("decimal(19,2)").alias("reported"))
+    return g.unionByName(f)
+
+
+def install_discrepancy(cost: DataFrame, ads: DataFrame, attribution: DataFrame) -> DataFrame:
+    """Network-reported installs against tracker-attributed installs per
+    network and day, over the ids the network reported that day.  Each
+    rollup row meets its key once, so Facebook's country rows do not
+    multiply tracker installs.  ``difference`` is tracker minus network and
+    ``tracker_share`` their ratio (NULL when the network reported none)."""
+    keys = ["network", "stats_day", "key_id"]
+    per_key = network_reported_installs(cost, ads).join(network_installs(attribution), keys, "left")
+    daily = per_key.groupBy("network", "stats_day").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.coalesce(F.sum("reported"), F.lit(0)).cast("decimal(19,2)").alias("reported_installs"),
+        F.coalesce(F.sum("af_install"), F.lit(0)).cast("bigint").alias("tracker_installs"),
+    )
+    share = F.when(F.col("reported_installs") != 0,
+                   F.col("tracker_installs").cast("double") / F.col("reported_installs").cast("double"))
+    return daily.select(
+        "network", "stats_day", "keys", "reported_installs", "tracker_installs",
+        (F.col("tracker_installs") - F.col("reported_installs")).cast("decimal(19,2)").alias("difference"),
+        share.alias("tracker_share"))
+
+
 def roas(cost: DataFrame, ads: DataFrame, attribution: DataFrame) -> DataFrame:
     """Tracker revenue over network spend per campaign, whole period."""
     spend = network_spend(cost, ads).groupBy("campaign_id").agg(F.sum("cost").alias("cost")).where(
@@ -235,6 +268,10 @@ def attribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation(*_spend_inputs(spark, data_dir))
 
 
+def install_discrepancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return install_discrepancy(*_spend_inputs(spark, data_dir))
+
+
 def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return roas(*_spend_inputs(spark, data_dir))
 
@@ -368,3 +405,20 @@ FROM u GROUP BY ALL
 
 
 REPORT_DELIVERY_SQL = _delivery_sql()
+
+INSTALL_DISCREPANCY_SQL = _SPEND_SQL + """
+, rep AS (
+  SELECT 'google' AS network, stats_day, campaign_id AS key_id, max(conversions) AS reported FROM cost GROUP BY ALL
+  UNION ALL
+  SELECT 'facebook', stats_day, ad_id, sum(action_mobile_app_install) FROM fb GROUP BY ALL
+), d AS (
+  SELECT network, stats_day, count(*) AS keys, CAST(coalesce(sum(reported), 0) AS DECIMAL(19,2)) AS reported_installs,
+         CAST(coalesce(sum(af_install), 0) AS BIGINT) AS tracker_installs
+  FROM rep LEFT JOIN installs USING (network, stats_day, key_id) GROUP BY ALL
+)
+SELECT network, stats_day, keys, reported_installs, tracker_installs,
+       CAST(tracker_installs - reported_installs AS DECIMAL(19,2)) AS difference,
+       CASE WHEN reported_installs = 0 THEN NULL ELSE CAST(tracker_installs AS DOUBLE) / reported_installs END
+         AS tracker_share
+FROM d
+"""
