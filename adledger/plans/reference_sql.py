@@ -47,6 +47,7 @@ SQL_BY_RESULT: dict[str, str] = {
     "cost_per_install_daily": unified.COST_PER_INSTALL_SQL,
     "attribution_reconciliation": unified.RECONCILIATION_SQL,
     "campaign_roas": unified.ROAS_SQL,
+    "spend_pacing_mtd": unified.SPEND_PACING_SQL,
     "install_discrepancy_daily": unified.INSTALL_DISCREPANCY_SQL,
     "account_code_conflicts": unified.CODE_CONFLICTS_SQL,
     "report_delivery": unified.REPORT_DELIVERY_SQL,
@@ -98,6 +99,7 @@ JOBS = {
     "cost_per_install_daily": unified.cost_per_install_daily,
     "attribution_reconciliation": unified.attribution_reconciliation,
     "campaign_roas": unified.campaign_roas,
+    "spend_pacing_mtd": unified.spend_pacing_mtd,
     "install_discrepancy_daily": unified.install_discrepancy_daily,
     "account_code_conflicts": unified.account_code_conflicts,
     "report_delivery": unified.report_delivery,

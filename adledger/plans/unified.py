@@ -10,7 +10,7 @@ rollups, never from summing the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adledger.functions import country_alias, platform_label, retargeting_flag
@@ -84,6 +84,26 @@ def spend_by_code(fact: DataFrame) -> DataFrame:
         F.sum("af_install").alias("af_install"))
 
 
+def spend_pacing(by_code: DataFrame) -> DataFrame:
+    """Month-to-date spend and impressions per internal code and media
+    source, with the month's spend projected at the run rate so far
+    (``cost_mtd / day of month * days in month``).
+
+    The input has one row per day, code and media source, so a window
+    partition (code, media source, month) holds at most 31 rows however
+    much spend stands behind them.  Installs are left out: fact rows are
+    per country on Facebook, so summed installs would overcount."""
+    month = F.trunc("stats_day", "month")
+    w = (Window.partitionBy("code", "media_source", month).orderBy("stats_day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cost_mtd = F.sum("cost").over(w).cast("decimal(19,6)")
+    day, month_days = F.dayofmonth("stats_day"), F.dayofmonth(F.last_day("stats_day"))
+    return by_code.select(
+        "stats_day", "code", "media_source", "cost", cost_mtd.alias("cost_mtd"),
+        F.coalesce(F.sum("impressions").over(w), F.lit(0)).cast("bigint").alias("impressions_mtd"),
+        (cost_mtd.cast("double") / day * month_days).alias("projected_month_cost"))
+
+
 def network_spend(cost: DataFrame, ads: DataFrame) -> DataFrame:
     """Spend rows of both networks keyed for joining to the rollups:
     network, stats_day, the join id (campaign for Google, ad for Facebook),
@@ -260,6 +280,10 @@ def unified_spend_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_by_code(unified_ad_performance(spark, data_dir))
 
 
+def spend_pacing_mtd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend_pacing(unified_spend_by_code(spark, data_dir))
+
+
 def cost_per_install_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_per_install(*_spend_inputs(spark, data_dir))
 
@@ -329,6 +353,17 @@ SELECT stats_day, code, media_source, CAST(sum(cost) AS DECIMAL(19,6)) AS cost,
 FROM fact GROUP BY ALL
 """
 
+SPEND_PACING_SQL = f"""
+WITH d AS ({SPEND_BY_CODE_SQL})
+SELECT stats_day, code, media_source, cost, CAST(sum(cost) OVER w AS DECIMAL(19,6)) AS cost_mtd,
+       CAST(coalesce(sum(impressions) OVER w, 0) AS BIGINT) AS impressions_mtd,
+       CAST(CAST(sum(cost) OVER w AS DECIMAL(19,6)) AS DOUBLE) / day(stats_day) * day(last_day(stats_day))
+         AS projected_month_cost
+FROM d
+WINDOW w AS (PARTITION BY code, media_source, date_trunc('month', stats_day) ORDER BY stats_day
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 _SPEND_SQL = _INPUTS_SQL + """
 , spend AS (
   SELECT 'google' AS network, stats_day, campaign_id AS key_id, campaign_id, cost FROM cost

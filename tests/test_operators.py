@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from adledger.operators.accounts import adjacency, hierarchy, roots
@@ -108,3 +109,20 @@ def test_upsert_later_row_wins_and_absent_keys_survive(spark):
     batch = spark.createDataFrame([("k1", 2, 11), ("k1", 3, 12), ("k3", 2, None)], "k string, seq int, v int")
     got = {r.k: r.v for r in upsert(stored, batch, ["k"], F.col("seq")).collect()}
     assert got == {"k1": 12, "k2": 20, "k3": None}
+
+
+def test_spend_pacing_restarts_each_month(spark):
+    from adledger.plans.unified import spend_pacing
+
+    d = dt.date
+    rows = [(d(2024, 2, 28), "a", "m", Decimal("10"), 5), (d(2024, 2, 29), "a", "m", Decimal("20"), None),
+            (d(2024, 3, 1), "a", "m", Decimal("31"), 7), (d(2024, 3, 1), None, "m", Decimal("1"), 1),
+            (d(2024, 3, 2), None, "m", None, 2)]
+    by_code = spark.createDataFrame(rows, "stats_day date, code string, media_source string, cost decimal(19,6), "
+                                          "impressions bigint")
+    got = {(r.stats_day, r.code): (r.cost_mtd, r.impressions_mtd, pytest.approx(r.projected_month_cost))
+           for r in spend_pacing(by_code).collect()}
+    assert got[(d(2024, 2, 28), "a")] == (Decimal("10"), 5, 10 / 28 * 29)
+    assert got[(d(2024, 2, 29), "a")] == (Decimal("30"), 5, 30.0)
+    assert got[(d(2024, 3, 1), "a")] == (Decimal("31"), 7, 31 * 31.0)
+    assert got[(d(2024, 3, 2), None)] == (Decimal("1"), 3, 1 / 2 * 31)
