@@ -126,3 +126,23 @@ def test_spend_pacing_restarts_each_month(spark):
     assert got[(d(2024, 2, 29), "a")] == (Decimal("30"), 5, 30.0)
     assert got[(d(2024, 3, 1), "a")] == (Decimal("31"), 7, 31 * 31.0)
     assert got[(d(2024, 3, 2), None)] == (Decimal("1"), 3, 1 / 2 * 31)
+
+
+def test_install_discrepancy_counts_each_key_once(spark):
+    from adledger.plans.unified import install_discrepancy
+
+    # Two cost rows of one campaign carry the same corrected conversions;
+    # one Facebook ad has two country rows; attribution has one row per key.
+    cost = spark.createDataFrame(
+        [(D, "c1", Decimal("4.00")), (D, "c1", Decimal("4.00")), (D, "c2", None)],
+        "stats_day date, campaign_id string, conversions decimal(19,2)")
+    ads = spark.createDataFrame([(D, "a1", 3), (D, "a1", 2), (D, "a2", 0)],
+                                "stats_day date, ad_id string, action_mobile_app_install bigint")
+    attribution = spark.createDataFrame(
+        [(D, "c1", None, 6, 1), (D, None, "a1", 5, 2), (D, "c9", "a9", 7, 0)],
+        "stats_day date, campaign_id string, ad_id string, installs bigint, retention_day_1 bigint")
+    got = {r.network: r.asDict() for r in install_discrepancy(cost, ads, attribution).collect()}
+    assert got["google"]["keys"] == 2 and got["google"]["reported_installs"] == Decimal("4.00")
+    assert got["google"]["tracker_installs"] == 6 and got["google"]["tracker_share"] == 1.5
+    assert got["facebook"]["keys"] == 2 and got["facebook"]["reported_installs"] == Decimal("5.00")
+    assert got["facebook"]["tracker_installs"] == 5 and got["facebook"]["difference"] == Decimal("0.00")
