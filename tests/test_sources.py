@@ -127,3 +127,46 @@ def test_line_numbers_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert bad == 0
     assert counts == {p: (n, n) for p, n in sizes.items()}
+
+
+def test_paged_fetch_round_trip(spark, sf0001):
+    from adledger.sources.paged import fetch_pages, parse_records
+
+    table = load(spark, sf0001, "af_ad_report")
+    as_text = table.select("fetch_id", "row_no", F.to_json(F.struct(*table.columns)).alias("j")).collect()
+    by_fetch = {}
+    for r in sorted(as_text, key=lambda r: (r.fetch_id, r.row_no)):
+        by_fetch.setdefault(str(r.fetch_id), []).append(r.j)
+    by_fetch["0"] = []  # a request answered by one empty page
+    root, size = tempfile.mkdtemp(prefix="pages-"), 7
+    for fid, recs in by_fetch.items():
+        os.makedirs(os.path.join(root, fid))
+        chunks = [recs[i:i + size] for i in range(0, len(recs), size)] or [[]]
+        for n, chunk in enumerate(chunks, 1):
+            nxt = str(n + 1) if n < len(chunks) else None
+            with open(os.path.join(root, fid, f"{n}.json"), "w", encoding="utf-8") as fh:
+                json.dump({"records": [json.loads(x) for x in chunk], "next": nxt}, fh)
+
+    def fetch_page(request, token):
+        with open(os.path.join(root, request["request_id"], f"{token or '1'}.json"), encoding="utf-8") as fh:
+            page = json.load(fh)
+        return [json.dumps(x) for x in page["records"]], page["next"]
+
+    requests = spark.createDataFrame([(fid,) for fid in by_fetch], "request_id string")
+    fetched = fetch_pages(requests, fetch_page, parallelism=3)
+    got = parse_records(fetched, table.schema)
+    assert rows(got, table.columns) == rows(table, table.columns)
+    # Pages and positions restore each request's record order.
+    placed = {(r.request_id, (r.page_no - 1) * size + r.record_no, r.record) for r in fetched.collect()}
+    want = {(fid, i, json.dumps(json.loads(x))) for fid, recs in by_fetch.items() for i, x in enumerate(recs, 1)}
+    assert placed == want
+
+    def endless(request, token):
+        return [], "again"
+
+    try:
+        fetch_pages(requests.limit(1), endless).count()
+    except Exception as exc:
+        assert "repeats" in str(exc)
+    else:
+        raise AssertionError("a repeating page token must fail the fetch")
