@@ -51,6 +51,31 @@ def fetch_health(fetches: DataFrame) -> DataFrame:
     )
 
 
+def failure_recovery(fetches: DataFrame) -> DataFrame:
+    """One row per report scope that ever failed: failed fetches, their
+    distinct HTTP statuses, the first failure, the first successful fetch
+    after it (NULL while the scope is still failing) and the hours between.
+
+    Failures and successes are partial aggregates per scope; the one-row-
+    per-scope failure summary meets the successes in a null-safe join on
+    the scope, so a scope fetched very often never gathers in one task."""
+    ok = is_successful()
+    failed = fetches.where(~ok).groupBy(*SCOPE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.sort_array(F.collect_set("http_status")).alias("status_codes"),
+        F.min("fetched_at").alias("first_failed_at"))
+    succ = fetches.where(ok).select(*[F.col(c).alias(f"_s_{c}") for c in SCOPE_COLUMNS],
+                                    F.col("fetched_at").alias("_ok_at"))
+    same_scope = [failed[c].eqNullSafe(succ[f"_s_{c}"]) for c in SCOPE_COLUMNS]
+    later = succ["_ok_at"] > failed["first_failed_at"]
+    joined = failed.join(succ, [*same_scope, later], "left")
+    out = joined.groupBy(*[failed[c] for c in SCOPE_COLUMNS], "failures", "status_codes", "first_failed_at").agg(
+        F.min("_ok_at").alias("recovered_at"))
+    hours = (F.unix_micros("recovered_at") - F.unix_micros("first_failed_at")) / F.lit(3_600_000_000)
+    return out.select(*SCOPE_COLUMNS, "failures", "status_codes", "first_failed_at", "recovered_at",
+                      hours.alias("hours_to_recover"))
+
+
 def planned_requests(spark: SparkSession, fetches: DataFrame, accounts: DataFrame, from_day: dt.date,
                      to_day: dt.date) -> DataFrame:
     """Every request a run over ``[from_day, to_day]`` makes: a Facebook
@@ -128,6 +153,10 @@ def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_health(load(spark, data_dir, "report_fetches"))
 
 
+def fetch_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_recovery(load(spark, data_dir, "report_fetches"))
+
+
 def pending_report_requests(spark: SparkSession, data_dir: str, from_day: dt.date = DEFAULT_RANGE[0],
                             to_day: dt.date = DEFAULT_RANGE[1], force: bool = False) -> DataFrame:
     return pending_requests(spark, load(spark, data_dir, "report_fetches"), load(spark, data_dir, "ad_accounts"),
@@ -207,3 +236,18 @@ SELECT * FROM planned p WHERE NOT EXISTS (
     AND done.account_id IS NOT DISTINCT FROM replace(p.account_id, '-', '')
     AND done.from_day = p.from_day AND done.to_day = p.to_day)
 """
+
+_NULL_SAFE_SCOPE = " AND ".join(f"s.{c} IS NOT DISTINCT FROM x.{c}" for c in SCOPE_COLUMNS)
+
+FAILURE_RECOVERY_SQL = f"""
+WITH x AS (
+  SELECT source, app_id, platform, account_id, campaign_id, from_day, to_day, count(*) AS failures,
+         list_sort(list(DISTINCT http_status)) AS status_codes, min(fetched_at) AS first_failed_at
+  FROM report_fetches WHERE http_status <> 200 GROUP BY ALL
+), r AS (
+  SELECT x.*, (SELECT min(s.fetched_at) FROM report_fetches s
+               WHERE s.http_status = 200 AND {_NULL_SAFE_SCOPE} AND s.fetched_at > x.first_failed_at) AS recovered_at
+  FROM x
+)
+SELECT *, (epoch_us(recovered_at) - epoch_us(first_failed_at)) / 3600000000.0 AS hours_to_recover FROM r
+"""

@@ -53,6 +53,7 @@ SQL_BY_RESULT: dict[str, str] = {
     "report_delivery": unified.REPORT_DELIVERY_SQL,
     "latest_fetch_per_scope": fetch_log.LATEST_PER_SCOPE_SQL,
     "fetch_health_daily": fetch_log.FETCH_HEALTH_SQL,
+    "fetch_failure_recovery": fetch_log.FAILURE_RECOVERY_SQL,
     "raw_report_landing": fetch_log.LANDED_COUNTS_SQL,
     "pending_report_requests": fetch_log.PENDING_REQUESTS_SQL,
     "report_retention_from_events": events.RETENTION_FROM_EVENTS_SQL,
@@ -105,6 +106,7 @@ JOBS = {
     "report_delivery": unified.report_delivery,
     "latest_fetch_per_scope": fetch_log.latest_fetch_per_scope,
     "fetch_health_daily": fetch_log.fetch_health_daily,
+    "fetch_failure_recovery": fetch_log.fetch_failure_recovery,
     "raw_report_landing": fetch_log.raw_report_landing,
     "pending_report_requests": fetch_log.pending_report_requests,
     "report_retention_from_events": events.report_retention_from_events,
