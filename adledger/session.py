@@ -7,6 +7,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Session settings for a large cluster (hundreds of executors, tens of TB
+# per run), applied with ``SparkSession.builder.config(map=LARGE_CLUSTER_CONF)``.
+# Shuffles start with many partitions and adaptive execution merges them to
+# about 256 MB each and splits skewed join partitions; scans read 512 MB
+# splits; lookups under 64 MB are broadcast by measured size; stream state
+# lives in RocksDB instead of executor heap.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
