@@ -58,6 +58,7 @@ SQL_BY_RESULT: dict[str, str] = {
     "pending_report_requests": fetch_log.PENDING_REQUESTS_SQL,
     "report_retention_from_events": events.RETENTION_FROM_EVENTS_SQL,
     "report_event_kpis_from_events": events.AD_KPIS_FROM_EVENTS_SQL,
+    "install_cohort_revenue": events.COHORT_REVENUE_SQL,
     "streaming_event_dedupe": streaming.UNIQUE_EVENTS_SQL,
     "streaming_hourly_event_counts": streaming.HOURLY_EVENT_COUNTS_SQL,
     "streaming_install_counts": streaming.INSTALL_COUNTS_SQL,
@@ -111,6 +112,7 @@ JOBS = {
     "pending_report_requests": fetch_log.pending_report_requests,
     "report_retention_from_events": events.report_retention_from_events,
     "report_event_kpis_from_events": events.report_event_kpis_from_events,
+    "install_cohort_revenue": events.install_cohort_revenue,
     "streaming_event_dedupe": streaming.streaming_event_dedupe,
     "streaming_hourly_event_counts": streaming.streaming_hourly_event_counts,
     "streaming_install_counts": streaming.streaming_install_counts,

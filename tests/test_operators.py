@@ -146,3 +146,30 @@ def test_install_discrepancy_counts_each_key_once(spark):
     assert got["google"]["tracker_installs"] == 6 and got["google"]["tracker_share"] == 1.5
     assert got["facebook"]["keys"] == 2 and got["facebook"]["reported_installs"] == Decimal("5.00")
     assert got["facebook"]["tracker_installs"] == 5 and got["facebook"]["difference"] == Decimal("0.00")
+
+
+def test_cohort_revenue_windows(spark):
+    from adledger.plans.events import cohort_revenue
+
+    def t(day, hour=12):
+        return dt.datetime(2024, 3, day, hour)
+
+    rows = [
+        (1, "app", "d1", "install", t(1), "android", "m", None),
+        (2, "app", "d1", "af_purchase", t(1, 23), "android", "m", "1.50"),
+        (3, "app", "d1", "af_purchase", t(2), "android", "m", "2"),
+        (3, "app", "d1", "af_purchase", t(2), "android", "m", "2"),  # the same purchase delivered twice
+        (4, "app", "d1", "af_purchase", t(8), "android", "m", "n/a"),
+        (5, "app", "d1", "af_purchase", t(9), "android", "m", "10"),
+        (6, "app", "d2", "af_purchase", t(1), "android", "m", "7"),  # before its install
+        (7, "app", "d2", "install", t(2), "android", "m", None),
+    ]
+    events = spark.createDataFrame(rows, "event_id bigint, app_id string, appsflyer_id string, event_name string, "
+                                         "event_time timestamp, platform string, media_source string, "
+                                         "event_revenue string")
+    got = {r.stats_day: r.asDict() for r in cohort_revenue(events).collect()}
+    first = got[dt.date(2024, 3, 1)]
+    assert (first["installs"], first["revenue_d0"], first["revenue_d1"]) == (1, Decimal("1.5"), Decimal("3.5"))
+    assert (first["revenue_d7"], first["revenue_d30"], first["payers_d30"]) == (Decimal("3.5"), Decimal("13.5"), 1)
+    second = got[dt.date(2024, 3, 2)]
+    assert (second["installs"], second["revenue_d30"], second["payers_d30"], second["arpu_d7"]) == (1, 0, 0, 0.0)
