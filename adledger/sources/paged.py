@@ -49,6 +49,8 @@ def fetch_pages(requests: DataFrame, fetch_page: PageFetcher, id_col: str = "req
 
         for batch in batches:
             for request in batch.to_dict("records"):
+                if pd.isna(request[id_col]):
+                    raise ValueError(f"a request has no {id_col}")
                 request_id, token, seen, page_no = str(request[id_col]), None, set(), 0
                 while True:
                     page_no += 1
