@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 # fetch_page(request, token) -> (records of the page as text, token of the
 # next page or None after the last page); the first call gets token None.
-PageFetcher = Callable[[dict[str, Any], "str | None"], "tuple[list[str], str | None]"]
+PageFetcher = Callable[[dict[str, Any], str | None], tuple[list[str], str | None]]
 
 RECORD_SCHEMA = "request_id string, page_no int, record_no int, record string"
 
