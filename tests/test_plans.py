@@ -57,3 +57,9 @@ def test_stored_days_are_partition_pruned(spark):
     assert "PartitionFilters: [isnotnull(stats_day" in plan
     assert [r.v for r in picked.collect()] == [1]
     assert picked.select(F.col("stats_day")).distinct().count() == 1
+
+
+def test_cohort_revenue_filters_purchases_at_the_scan(spark, sf0001):
+    plan = plan_text(events.install_cohort_revenue(spark, sf0001))
+    assert "EqualTo(event_name,af_purchase)" in plan
+    assert "EqualTo(event_name,install)" in plan
