@@ -17,7 +17,7 @@ from adledger.functions import country_from_name, micros_to_currency, parse_repo
     to_decimal
 from adledger.operators.accounts import account_entries, account_links, adjacency, hierarchy, listed_accounts, roots
 from adledger.sources import load
-from adledger.sources.report_files import data_lines, field, framing, latest_files
+from adledger.sources.report_files import data_lines, field, framing
 
 COST_COLUMNS = [
     "stats_day", "mcc", "account_id", "account_name", "campaign_id", "campaign_name", "campaign_state", "budget",
@@ -31,7 +31,7 @@ CONVERSION_COLUMNS = [
 
 def cost_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:
     """Campaign cost rows as reported, before corrections."""
-    body = data_lines(latest_files(lines, fetches), "cost")
+    body = data_lines(lines, fetches, "cost")
     rows = body.select(
         parse_report_date(field("Day")).alias("stats_day"),
         "mcc", "account_id",
@@ -50,10 +50,10 @@ def cost_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def conversion_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:
     """Conversion report rows; ``' --'`` reads NULL, names keep their case."""
-    body = data_lines(latest_files(lines, fetches), "conv")
+    body = data_lines(lines, fetches, "conv")
     return body.select(
         parse_report_date(field("Day")).alias("stats_day"),
-        "mcc",
+        "mcc", "account_id",
         field("Campaign ID").alias("campaign_id"),
         field("Campaign").alias("campaign_name"),
         field("Campaign state").alias("campaign_state"),
@@ -88,14 +88,19 @@ def whitelisted_conversions(conversions: DataFrame, types: DataFrame) -> DataFra
     return matched.groupBy("stats_day", "campaign_id").agg(F.sum("conversions").alias("conversions"))
 
 
-def google_cost(lines: DataFrame, fetches: DataFrame, accounts: DataFrame, types: DataFrame) -> DataFrame:
-    """The stored Google cost table with both corrections applied."""
-    cost = account_platform(cost_rows(lines, fetches), accounts)
-    conv = whitelisted_conversions(conversion_rows(lines, fetches), types)
-    return cost.join(conv, ["stats_day", "campaign_id"], "left").select(
+def corrected_cost(cost: DataFrame, conversions: DataFrame, accounts: DataFrame, types: DataFrame) -> DataFrame:
+    """Cost rows with the account's platform and the whitelisted conversions
+    of their day and campaign."""
+    counted = whitelisted_conversions(conversions, types)
+    return account_platform(cost, accounts).join(counted, ["stats_day", "campaign_id"], "left").select(
         *[F.col(c).cast("decimal(19,2)") if c == "conversions" else F.col(c) for c in COST_COLUMNS])
 
 
+def google_cost(lines: DataFrame, fetches: DataFrame, accounts: DataFrame, types: DataFrame) -> DataFrame:
+    """The Google cost rows of all current report files, corrected."""
+    return corrected_cost(cost_rows(lines, fetches), conversion_rows(lines, fetches), accounts, types)
+
+
 def budget_utilization(cost: DataFrame) -> DataFrame:
     """Share of the daily budget spent per campaign row."""
     budget = micros_to_currency("budget")

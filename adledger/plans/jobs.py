@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adledger.plans import attribution, facebook, google, retention
-from adledger.sinks import StoredTable, merge_scope, replace_days, upsert_days
-from adledger.sinks.tables import _affected_days
+from adledger.sinks import StoredTable, affected_days, merge_scope, replace_days, upsert_days
 from adledger.sources.fetches import day_winners, recency, successful
+from adledger.sources.report_files import path_fields
 
 
 def schema_of(df: DataFrame) -> StructType:
@@ -40,7 +40,7 @@ def load_attribution(spark: SparkSession, report: DataFrame, fetches: DataFrame,
     ok = successful(fetches, attribution.SOURCE)
     scope = day_winners(ok, attribution.SCOPE, with_rows=report)
     merge_scope(ads, new, scope, [*attribution.SCOPE, "stats_day"])
-    days = _affected_days(scope, "stats_day")
+    days = affected_days(scope, "stats_day")
     stored = ads.days(days)
     replace_days(by_ad, attribution.rollup(stored, "ad_id"), days)
     replace_days(by_campaign, attribution.rollup(stored, "campaign_id"), days)
@@ -55,19 +55,35 @@ def load_retention(spark: SparkSession, report: DataFrame, fetches: DataFrame, d
     new = retention.retention_rows(report, fetches)
     scope = day_winners(successful(fetches, retention.SOURCE), retention.SCOPE)
     merge_scope(detail, new, scope, [*retention.SCOPE, "stats_day"])
-    days = _affected_days(scope, "stats_day")
+    days = affected_days(scope, "stats_day")
     replace_days(summary, retention.retention_with_subtotals(detail.days(days)), days)
     return days
 
 
+def _file_scope(lines: DataFrame, fetches: DataFrame, kind: str) -> DataFrame:
+    """Folder day, manager and account of the report files that a run brought."""
+    pf = path_fields()
+    day = F.to_date(F.regexp_extract("file_path", r"^(\d{8})/", 1), "yyyyMMdd")
+    return (lines.join(successful(fetches).select("fetch_id"), "fetch_id", "left_semi").where(pf["kind"] == kind)
+            .select(day.alias("stats_day"), pf["mcc"].alias("mcc"), pf["account_id"].alias("account_id")).distinct())
+
+
 def load_google(spark: SparkSession, lines: DataFrame, fetches: DataFrame, accounts: DataFrame, types: DataFrame,
                 cost: StoredTable, conversions: StoredTable) -> list[dt.date]:
-    """Replace every loaded day in the cost and the conversion table, with
-    the platform and conversion corrections applied before the write."""
-    folder_day = F.to_date(F.regexp_extract("file_path", r"^(\d{8})/", 1), "yyyyMMdd")
-    days = _affected_days(lines.select(folder_day.alias("stats_day")), "stats_day")
-    replace_days(cost, google.google_cost(lines, fetches, accounts, types), days)
-    replace_days(conversions, google.conversion_rows(lines, fetches), days)
+    """Load the report files of one run, for whole days or single accounts.
+
+    A file replaces the stored rows of its day, manager and account and
+    nothing else.  Conversions go first; then the cost rows of every day the run touched get
+    their platform and conversions anew from all that is stored for the day,
+    so a late conversion file also corrects costs loaded before it.  Returns
+    the days touched."""
+    scope_keys = ["stats_day", "mcc", "account_id"]
+    cost_scope, conversion_scope = (_file_scope(lines, fetches, kind) for kind in ("cost", "conv"))
+    merge_scope(conversions, google.conversion_rows(lines, fetches), conversion_scope, scope_keys)
+    days = affected_days(cost_scope.unionByName(conversion_scope))
+    kept = cost.days(days).join(cost_scope, scope_keys, "left_anti").drop("platform", "conversions")
+    reported = kept.unionByName(google.cost_rows(lines, fetches))
+    replace_days(cost, google.corrected_cost(reported, conversions.days(days), accounts, types), days)
     return days
 
 
@@ -94,6 +110,6 @@ def replace_fact_range(spark: SparkSession, fact: DataFrame, table: StoredTable,
 
 def overwrite_present_days(table: StoredTable, rows: DataFrame) -> list[dt.date]:
     """Overwrite only the day partitions that ``rows`` has rows for."""
-    days = _affected_days(rows, table.partition_col)
+    days = affected_days(rows, table.partition_col)
     replace_days(table, rows, days)
     return days

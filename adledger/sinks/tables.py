@@ -89,39 +89,48 @@ class StoredTable:
             f"DATE'{day.isoformat()}') SELECT {nulls} WHERE false")
 
 
-def _stage(spark: SparkSession, rows: DataFrame, partition_col: str) -> DataFrame:
+def _stage(table: StoredTable, rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a fresh folder under the shared checkpoint root and
     read them back, cutting the lineage to the table about to be
-    overwritten."""
-    path = run_folder(spark, "stage")
-    by_partition(rows, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    return spark.read.parquet(path)
+    overwritten.  Content without any row reads back as such."""
+    path = run_folder(table.spark, "stage")
+    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
+    by_partition(typed, table.partition_col).write.mode("errorifexists").partitionBy(table.partition_col).parquet(path)
+    return table.spark.read.schema(table.schema).parquet(path)
+
+
+def affected_days(scope: DataFrame, partition_col: str = "stats_day") -> list[dt.date]:
+    """Distinct days of a frame; bounded by the calendar, not the data.
+
+    A row without a day is an error: no partition could hold it, and leaving
+    it out would lose it silently.  Set such rows aside first."""
+    days = [r[0] for r in scope.select(partition_col).distinct().collect()]
+    if None in days:
+        raise ValueError(f"row without {partition_col}")
+    return days
 
 
 def replace_days(table: StoredTable, rows: DataFrame, days: Sequence[dt.date]) -> None:
-    """Make ``rows`` the whole content of the given day partitions."""
+    """Make ``rows`` the whole content of the given day partitions.  Rows of
+    other days are ignored; a row without a day is an error."""
     days = sorted(set(days))
     if not days:
         return
-    rows = rows.where(F.col(table.partition_col).isin(days))
-    staged = _stage(table.spark, rows.select(*table.columns), table.partition_col)
-    present = {r[0] for r in staged.select(table.partition_col).distinct().collect()}
-    table._insert(staged)
+    day = F.col(table.partition_col)
+    staged = _stage(table, rows.where(day.isin(days) | day.isNull()).select(*table.columns))
+    present = set(affected_days(staged, table.partition_col))
+    if present:
+        table._insert(staged)
     for day in days:
         if day not in present:
             table._clear(day)
 
 
-def _affected_days(scope: DataFrame, partition_col: str) -> list[dt.date]:
-    """Distinct days of a scope frame; bounded by the calendar, not the data."""
-    return [r[0] for r in scope.select(partition_col).distinct().collect() if r[0] is not None]
-
-
 def merge_scope(table: StoredTable, new_rows: DataFrame, scope: DataFrame, scope_keys: Sequence[str]) -> None:
     """Replace the stored rows inside ``scope`` (rows of ``scope_keys``, the
     day among them) with ``new_rows``; stored rows of the same days outside
     the scope stay.  A scope key with no new rows is cleared."""
-    days = _affected_days(scope, table.partition_col)
+    days = affected_days(scope, table.partition_col)
     if not days:
         return
     stored = table.days(days)
@@ -132,7 +141,7 @@ def merge_scope(table: StoredTable, new_rows: DataFrame, scope: DataFrame, scope
 def upsert_days(table: StoredTable, new_rows: DataFrame, keys: Sequence[str], order: Column) -> None:
     """Insert new keys and overwrite existing ones with the later row by
     ``order``; stored keys absent from the batch survive."""
-    days = _affected_days(new_rows, table.partition_col)
+    days = affected_days(new_rows, table.partition_col)
     if not days:
         return
     merged = latest_by(table.days(days).unionByName(new_rows.select(*table.columns)), keys, order)

@@ -48,35 +48,28 @@ def framing(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_files(lines: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Lines of the latest successful fetch of every file path."""
-    ok = successful(fetches).select("fetch_id", "fetched_at")
-    files = lines.select("fetch_id", "file_path").distinct().join(ok, "fetch_id")
-    winners = files.groupBy("file_path").agg(F.max_by("fetch_id", recency()).alias("fetch_id"))
-    return lines.join(winners, ["file_path", "fetch_id"], "left_semi")
-
-
-def data_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """Data lines of one report kind with the header of their file.
-
-    Drops line 1 (title), line 2 (header) and the file's last line (totals).
-    Each remaining line carries ``header`` (the file's line-2 cells) and the
-    path fields.  The per-file header is one row per file, joined back on
-    the file key; adaptive execution splits a file that is unusually large.
+def data_lines(lines: DataFrame, fetches: DataFrame, kind: str) -> DataFrame:
+    """Data lines of one report kind, from the latest successful fetch of
+    every file path, with the header of their file.
+
+    One aggregate over all lines finds each fetched file's header and last
+    line and then, on one row per file, the fetch that counts; the lines meet it in one join.
+    Title, header and totals (lines 1, 2 and the last) are dropped.  The
+    kind is chosen after the join, so a plan that reads both kinds shares the
+    scan and the shuffle between them.
     """
-    pf = path_fields()
-    scoped = lines.where(pf["kind"] == F.lit(kind))
-    meta = scoped.groupBy("fetch_id", "file_path").agg(
+    files = lines.groupBy("fetch_id", "file_path").agg(
         F.max("line_no").alias("last_line"),
         F.any_value(F.when(F.col("line_no") == 2, F.col("cells")), ignoreNulls=True).alias("header"),
-    )
-    body = scoped.where(F.col("line_no") > 2)
-    return (
-        body.join(meta, ["fetch_id", "file_path"])
-        .where(F.col("line_no") < F.col("last_line"))
-        .select("fetch_id", "file_path", "line_no", "cells", "header", pf["mcc"].alias("mcc"),
-                pf["account_id"].alias("account_id"))
-    )
+    ).join(successful(fetches).select("fetch_id", "fetched_at"), "fetch_id")
+    pf = path_fields()
+    current = files.groupBy("file_path").agg(F.max_by(
+        F.struct("fetch_id", "last_line", "header", *[c.alias(n) for n, c in pf.items()]), recency()).alias("file"))
+    body = lines.where(F.col("line_no") > 2).join(current, "file_path")
+    return body.where(
+        (F.col("fetch_id") == F.col("file.fetch_id")) & (F.col("line_no") < F.col("file.last_line"))
+        & (F.col("file.kind") == kind)
+    ).select("fetch_id", "file_path", "line_no", "cells", "file.header", "file.mcc", "file.account_id")
 
 
 def field(name: str) -> Column:
