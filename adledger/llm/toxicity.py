@@ -128,9 +128,12 @@ class ToxicityModel:
         Other columns are not carried along."""
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
-        rows = with_features(docs, self.lexicon, "doc_id")
-        raw = self.calibration.transform(_raw_scores(self.trees, rows))
-        return raw.select("doc_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("score"))
+        return self.calibrated(with_features(docs, self.lexicon, "doc_id")).select("doc_id", "score")
+
+    def calibrated(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``score`` in place of their ``features``."""
+        made = self.calibration.transform(_raw_scores(self.trees, rows))
+        return made.withColumn("score", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))).drop("raw", "prediction")
 
 
 def _raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
