@@ -1,15 +1,17 @@
-"""Snapchat daily export: tab-separated text, then a staged reload.
-
-The daily rows are written as UTF-8 tab-separated text with no header and
-no quoting, one folder per day, in a fixed 22-field order; a staging table
-is recreated from that text under the declared schema and the loaded days
-overwrite the stored daily table's partitions.  Doubles are written in
-their shortest exact form, so reading the text back gives the same values.
+r"""Snapchat daily export: tab-separated text, then a staged reload.
+
+The daily rows are written as UTF-8 text, one folder per day, headerless and
+unquoted, in a fixed 22-field order.  Inside a field, backslash, tab and line
+breaks are written as ``\\``, ``\t``, ``\n`` and ``\r``, and NULL as ``\N``,
+so every value reads back as it was.  Doubles are written in their shortest exact
+form.  The reload recreates a staging table from the text and overwrites
+the stored daily table's partitions of the loaded days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adledger.plans.snapchat import DAILY_COLUMNS, EXPORT_FIELDS, snapchat_daily
@@ -18,8 +20,9 @@ from adledger.sinks import by_partition
 
 EXPORT_RESULT = ["day", "campaign_id", "ad_account_id", "paid_impressions", "total_installs", "orig_spend",
                  "swipe_ups", "spend", "paid_ecpm", "ecpsu", "ecpi"]
-TEXT_OPTIONS = {"sep": "\t", "header": "false", "quote": "\u0000", "escape": "\u0000", "encoding": "UTF-8",
-                "nullValue": "", "emptyValue": "", "quoteAll": "false", "escapeQuotes": "false"}
+NULL_FIELD = r"\N"
+# Signs that would end a field or line, and how they are written.
+ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
 def export_schema(daily: DataFrame) -> StructType:
@@ -28,33 +31,59 @@ def export_schema(daily: DataFrame) -> StructType:
     return StructType([StructField(n, types[n], True) for n in EXPORT_FIELDS])
 
 
+def escaped(value: Column) -> Column:
+    text = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for sign, written in ESCAPES.items():
+        text = F.replace(text, F.lit(sign), F.lit(written))
+    return F.coalesce(text, F.lit(NULL_FIELD))
+
+
+def unescaped(text: Column) -> Column:
+    """Undo :func:`escaped`: between written backslashes, each escape stands
+    for its sign."""
+
+    def signs(part: Column) -> Column:
+        for sign, written in ESCAPES.items():
+            part = F.replace(part, F.lit(written), F.lit(sign))
+        return part
+
+    return F.when(text != NULL_FIELD, F.array_join(F.transform(F.split(text, r"\\\\"), signs), "\\"))
+
+
 def write_tsv(daily: DataFrame, path: str) -> None:
     """Headerless, unquoted tab-separated text partitioned by day."""
-    (by_partition(daily.select(*EXPORT_FIELDS, "day"), "day").write.mode("errorifexists").partitionBy("day")
-     .options(**TEXT_OPTIONS).csv(path))
+    lines = daily.select(F.concat_ws("\t", *[escaped(F.col(c)) for c in EXPORT_FIELDS]).alias("value"), "day")
+    by_partition(lines, "day").write.mode("errorifexists").partitionBy("day").text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the exported text back under the 22-field schema plus ``day``."""
-    reader = spark.read.schema(schema).options(**{k: v for k, v in TEXT_OPTIONS.items()
-                                                 if k in ("sep", "header", "quote", "escape", "encoding",
-                                                          "nullValue", "emptyValue")})
-    return reader.option("mode", "FAILFAST").csv(path)
+    """Read the exported text back under the 22-field schema plus ``day``; a
+    line with another number of fields fails the read."""
+    lines = spark.read.schema("value string, day date").option("lineSep", "\n").text(path)
+    parts = F.split("value", "\t")
+    wrong = F.raise_error(F.concat(F.lit("wrong number of fields: "), F.col("value"))).cast("array<string>")
+    cells = lines.select("day", F.when(F.size(parts) == len(schema), parts).otherwise(wrong).alias("cells"))
+    return cells.select(*[unescaped(F.col("cells")[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)], "day")
 
 
 def export_and_reload(spark: SparkSession, daily: DataFrame, folder: str) -> DataFrame:
     """Write ``daily`` as text under ``folder`` and return the staging table
     read back from it."""
     write_tsv(daily, folder)
-    staged = read_tsv(spark, folder, export_schema(daily))
-    return staged.select(*DAILY_COLUMNS)
+    return read_tsv(spark, folder, export_schema(daily)).select(*DAILY_COLUMNS)
 
 
 def snapchat_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the Snapchat daily rows of a data folder and reload them."""
+    """Export the Snapchat daily rows, load them into a stored table through
+    the staging text, and return what is stored."""
+    from adledger.plans.jobs import open_table, overwrite_present_days
+
     daily = snapchat_daily(spark, data_dir)
-    staged = export_and_reload(spark, daily, run_folder(spark, "snapchat-export"))
-    return staged.select(*EXPORT_RESULT)
+    folder = run_folder(spark, "snapchat-export")
+    staged = export_and_reload(spark, daily, f"{folder}/text")
+    table = open_table(spark, "snapchat_daily", f"{folder}/table", staged, "day")
+    overwrite_present_days(table, staged)
+    return table.read().select(*EXPORT_RESULT)
 
 
 # Reference SQL (DuckDB): the reloaded text holds exactly the daily rows.

@@ -9,10 +9,10 @@ Runs are applied in fetch order.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from adledger.plans import attribution, facebook, google, retention
 from adledger.sinks import StoredTable, affected_days, merge_scope, replace_days, upsert_days
@@ -20,14 +20,12 @@ from adledger.sources.fetches import day_winners, recency, successful
 from adledger.sources.report_files import path_fields
 
 
-def schema_of(df: DataFrame) -> StructType:
-    return df.schema
-
-
 def open_table(spark: SparkSession, name: str, location: str, like: DataFrame,
                partition_col: str = "stats_day") -> StoredTable:
-    """Register (or re-attach) a stored table shaped like ``like``."""
-    return StoredTable(spark, name, location, like.schema, partition_col)
+    """Register a stored table shaped like ``like``, with what ``location``
+    already holds.  The catalog name gets a suffix of its own, so runs over
+    different folders do not meet."""
+    return StoredTable(spark, f"{name}_{uuid.uuid4().hex[:12]}", location, like.schema, partition_col)
 
 
 def load_attribution(spark: SparkSession, report: DataFrame, fetches: DataFrame, ads: StoredTable,

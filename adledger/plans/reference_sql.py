@@ -9,7 +9,7 @@ check the allowed error against exact counts instead.
 
 from __future__ import annotations
 
-from adledger.plans import attribution, export, facebook, fetch_log, google, retention, snapchat, unified
+from adledger.plans import attribution, export, facebook, fetch_log, google, retention, snapchat, stored, unified
 from adledger.plans import events
 from adledger.streaming import jobs as streaming
 
@@ -68,17 +68,17 @@ SQL_BY_RESULT: dict[str, str] = {
 
 # The job of each result, taking (spark, data_dir).
 JOBS = {
-    "attribution_ads_load": attribution.load_attribution_ads,
-    "attribution_rollup_day_ad": attribution.attribution_rollup_day_ad,
-    "attribution_rollup_day_campaign": attribution.attribution_rollup_day_campaign,
+    "attribution_ads_load": stored.attribution_ads,
+    "attribution_rollup_day_ad": stored.attribution_by_ad,
+    "attribution_rollup_day_campaign": stored.attribution_by_campaign,
     "top_campaigns_by_installs": attribution.top_campaigns_by_installs,
     "attribution_restatement_drift": attribution.attribution_restatement_drift,
-    "retention_load": retention.load_retention,
+    "retention_load": stored.retention_detail,
     "retention_rates": retention.retention_rates,
-    "retention_summary": retention.retention_summary,
-    "retention_cohort_backfill": retention.retention_cohort_backfill,
-    "google_cost_daily": google.google_cost_daily,
-    "google_conversions_daily": google.google_conversions_daily,
+    "retention_summary": stored.retention_summary,
+    "retention_cohort_backfill": stored.retention_backfill,
+    "google_cost_daily": stored.google_cost,
+    "google_conversions_daily": stored.google_conversions,
     "google_budget_utilization": google.google_budget_utilization,
     "google_report_rejects": google.google_report_rejects,
     "google_conversion_coverage": google.google_conversion_coverage,
@@ -88,15 +88,15 @@ JOBS = {
     "google_client_accounts": google.google_client_accounts,
     "google_account_adjacency": google.google_account_adjacency,
     "google_account_hierarchy": google.google_account_hierarchy,
-    "facebook_daily": facebook.facebook_daily,
+    "facebook_daily": stored.facebook_ads,
     "facebook_rejected_campaigns": facebook.facebook_rejected_campaigns,
     "facebook_ad_dim": facebook.facebook_ad_dim,
     "active_facebook_accounts": facebook.active_facebook_accounts,
     "snapchat_campaign_dim": snapchat.snapchat_campaign_dim,
-    "snapchat_daily": snapchat.snapchat_daily,
+    "snapchat_daily": stored.snapchat_days,
     "snapchat_day_bounds": snapchat.snapchat_day_bounds,
     "snapchat_tsv_export": export.snapchat_tsv_export,
-    "unified_ad_performance": unified.unified_ad_performance,
+    "unified_ad_performance": stored.unified_fact,
     "unified_spend_by_code": unified.unified_spend_by_code,
     "cost_per_install_daily": unified.cost_per_install_daily,
     "attribution_reconciliation": unified.attribution_reconciliation,
@@ -108,7 +108,7 @@ JOBS = {
     "latest_fetch_per_scope": fetch_log.latest_fetch_per_scope,
     "fetch_health_daily": fetch_log.fetch_health_daily,
     "fetch_failure_recovery": fetch_log.fetch_failure_recovery,
-    "raw_report_landing": fetch_log.raw_report_landing,
+    "raw_report_landing": stored.landed_reports,
     "pending_report_requests": fetch_log.pending_report_requests,
     "report_retention_from_events": events.report_retention_from_events,
     "report_event_kpis_from_events": events.report_event_kpis_from_events,

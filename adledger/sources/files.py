@@ -15,7 +15,7 @@ the caller maps files to fetches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,22 +46,29 @@ def with_line_numbers(rows: DataFrame, name: str, file_col: str = "file_path") -
             .drop("_part", "_seq", "_first", "_before"))
 
 
+def csv_cells(line: Column) -> Column:
+    """The fields of a CSV line; unquoted empty ones are NULL."""
+    return F.transform(F.split(line, CSV_FIELD_SPLIT), lambda c: F.when(
+        c != "", F.regexp_replace(F.regexp_replace(c, r'^"|"$', ""), '""', '"')))
+
+
 def read_tracker_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
-    """Tracker CSV reports bound by header name.
+    """Tracker CSV reports, each bound by its own file's header.
 
     Returns ``file_path``, ``row_no`` (data row within the file) and the
     landed column names of ``headers``; counts are bigint, the rest text.
-    A header missing from a file reads NULL."""
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
-           .option("multiLine", False).csv(path))
-    present = set(raw.columns)
+    Files of one folder may order their columns differently.  A header missing from a file reads NULL; blank
+    lines do not count."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), "value").where("trim(value) != ''")
+    numbered = with_line_numbers(lines, "line_no").withColumn("cells", csv_cells(F.regexp_replace("value", "^\ufeff", "")))
+    header = numbered.where("line_no = 1").select("file_path", F.col("cells").alias("header"))
+    rows = numbered.where("line_no > 1").join(header, "file_path")
     cols = []
-    for header, name in headers.items():
-        value = F.col(f"`{header}`") if header in present else F.lit(None).cast("string")
-        cols.append(to_bigint(value).alias(name) if name in COUNT_COLUMNS else value.alias(name))
-    rows = raw.select(F.col("_metadata.file_path").alias("file_path"), *cols)
-    numbered = with_line_numbers(rows, "row_no")
-    return numbered.select("file_path", "row_no", *[c for c in rows.columns if c != "file_path"])
+    for name, column in headers.items():
+        at = F.array_position("header", F.lit(name))
+        value = F.when(at > 0, F.get("cells", (at - 1).cast("int")))
+        cols.append((to_bigint(value) if column in COUNT_COLUMNS else value).alias(column))
+    return rows.select("file_path", (F.col("line_no") - 1).alias("row_no"), *cols)
 
 
 def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +79,7 @@ def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
     full = F.col("_metadata.file_path")
     rel = F.regexp_extract(full, r"(\d{8}/mcc_[^/]+/[^/]+)$", 1)
     rows = with_line_numbers(lines.select(rel.alias("file_path"), "value"), "line_no")
-    cells = F.transform(F.split(F.col("value"), CSV_FIELD_SPLIT),
-                        lambda c: F.regexp_replace(F.regexp_replace(c, r'^"|"$', ""), '""', '"'))
+    cells = F.transform(csv_cells(F.col("value")), lambda c: F.coalesce(c, F.lit("")))
     return rows.select("file_path", "line_no", cells.alias("cells"))
 
 

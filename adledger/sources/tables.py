@@ -41,19 +41,22 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one input table.
+    """Streaming read of one input table, on any file system Spark reads.
 
-    A file stream source watches a folder, so the folder is watched and a
-    glob filter keeps the one table's files (``name.parquet`` or the part
-    files of a ``name.parquet`` folder).  The schema is taken from the
+    A file stream source watches a folder.  A table stored as a folder is
+    watched itself; for a table stored as one file, its parent folder is,
+    with a filter that keeps this file.  Spark lists the table's files to
+    tell the two apart.  A table without any file is an error.  The schema is taken from the
     table as it stands, as streaming sources do not infer one.
     """
-    import os
-
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(table_schema(spark, path))
+    schema = table_schema(spark, path)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no data files in {path}")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if len(files) > 1 or not files[0].endswith(f"/{name}.parquet"):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

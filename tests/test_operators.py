@@ -173,3 +173,10 @@ def test_cohort_revenue_windows(spark):
     assert (first["revenue_d7"], first["revenue_d30"], first["payers_d30"]) == (Decimal("3.5"), Decimal("13.5"), 1)
     second = got[dt.date(2024, 3, 2)]
     assert (second["installs"], second["revenue_d30"], second["payers_d30"], second["arpu_d7"]) == (1, 0, 0, 0.0)
+
+
+def test_hierarchy_of_a_deep_tree(spark):
+    accounts = spark.createDataFrame([(str(i), f"n{i}") for i in range(108)], "account_id string, name string")
+    links = spark.createDataFrame([(str(i), str(i + 1)) for i in range(107)], "manager_id string, client_id string")
+    rows = hierarchy(accounts, links).collect()
+    assert len(rows) == 108 and max(r.depth for r in rows) == 107 and {r.root_id for r in rows} == {"0"}

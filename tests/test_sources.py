@@ -170,3 +170,12 @@ def test_paged_fetch_round_trip(spark, sf0001):
         assert "repeats" in str(exc)
     else:
         raise AssertionError("a repeating page token must fail the fetch")
+
+
+def test_tracker_reports_bind_by_their_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Date,Installs,"Ad, name"\n2024-03-01,5,"x, ""y"""\n')
+    (tmp_path / "b.csv").write_text("\ufeffAd,Date,Installs\n\nz,2024-03-02,7\n,2024-03-03,\n")
+    headers = {"Date": "install_time", "Installs": "installs", "Ad": "ad", "Ad, name": "ad_name"}
+    rows = files.read_tracker_csv(spark, str(tmp_path), headers).orderBy("install_time").drop("file_path").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, "2024-03-01", 5, None, 'x, "y"'), (1, "2024-03-02", 7, "z", None), (2, "2024-03-03", None, None, None)]
