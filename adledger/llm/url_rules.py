@@ -48,7 +48,8 @@ def compiled_rules(rules: DataFrame) -> DataFrame:
     tokens = F.array_distinct(F.filter(whole, lambda t: t != ""))
     return rules.select(
         F.concat(host, path).alias("rule"), "verdict",
-        F.concat(F.lit(r"^([^/]*\.)?"), _quoted(host), F.when(path == "", F.lit("(/|$)")).otherwise(_quoted(path))).alias("pattern"),
+        F.concat(F.when(host == "", F.lit("^[^/]*")).otherwise(F.concat(F.lit(r"^([^/]*\.)?"), _quoted(host))),
+                 F.when(path == "", F.lit("(/|$)")).otherwise(_quoted(path))).alias("pattern"),
         F.when(F.size(tokens) == 0, F.array(F.lit(""))).otherwise(tokens).alias("tokens"),
     ).distinct()
 
@@ -66,7 +67,7 @@ def rule_index(rules: DataFrame, urls: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) -> DataFrame:
     """The verdict on every page's URL.
 
-    ``rules`` has ``host``, ``path`` and ``verdict``.  Returns one row per
+    ``rules`` has ``host`` (empty for any), ``path`` and ``verdict``.  Returns one row per
     row of ``pages``: ``page_id``, ``host``, ``path``, ``rule`` (null if none
     fits) and ``verdict`` (``default`` if none fits).  Of equally long rules, a
     blocking one decides.  Other columns are not carried along.
