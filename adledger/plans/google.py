@@ -29,10 +29,9 @@ CONVERSION_COLUMNS = [
 ]
 
 
-def cost_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Campaign cost rows as reported, before corrections."""
-    body = data_lines(lines, fetches, "cost")
-    rows = body.select(
+def reported_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+    """All campaign rows of the current cost files, as reported."""
+    return data_lines(lines, fetches, "cost").select(
         parse_report_date(field("Day")).alias("stats_day"),
         "mcc", "account_id",
         field("Account").alias("account_name"),
@@ -44,8 +43,13 @@ def cost_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:
         to_bigint(field("Clicks")).alias("clicks"),
         micros_to_currency(to_bigint(field("Cost"))).alias("cost"),
     )
-    rows = rows.where(F.coalesce(F.col("impressions") != 0, F.lit(True)))
-    return rows.withColumn("country", country_from_name("campaign_name"))
+
+
+def cost_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Campaign rows that were shown at all, with their country, before
+    corrections."""
+    shown = reported_rows(lines, fetches).where(F.coalesce(F.col("impressions") != 0, F.lit(True)))
+    return shown.withColumn("country", country_from_name("campaign_name"))
 
 
 def conversion_rows(lines: DataFrame, fetches: DataFrame) -> DataFrame:

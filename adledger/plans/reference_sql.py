@@ -9,11 +9,13 @@ check the allowed error against exact counts instead.
 
 from __future__ import annotations
 
-from adledger.plans import attribution, export, facebook, fetch_log, google, retention, snapchat, stored, unified
+from adledger.plans import attribution, checks, export, facebook, fetch_log, google, retention, snapchat, stored, unified
 from adledger.plans import events
 from adledger.streaming import jobs as streaming
 
 SQL_BY_RESULT: dict[str, str] = {
+    "unified_cost_balance": checks.UNIFIED_COST_BALANCE_SQL,
+    "platform_label_conflicts": checks.PLATFORM_LABEL_CONFLICTS_SQL,
     "attribution_ads_load": attribution.ATTRIBUTION_ADS_SQL,
     "attribution_rollup_day_ad": attribution.ROLLUP_DAY_AD_SQL,
     "attribution_rollup_day_campaign": attribution.ROLLUP_DAY_CAMPAIGN_SQL,
@@ -68,6 +70,8 @@ SQL_BY_RESULT: dict[str, str] = {
 
 # The job of each result, taking (spark, data_dir).
 JOBS = {
+    "unified_cost_balance": checks.unified_cost_balance,
+    "platform_label_conflicts": checks.platform_label_conflicts,
     "attribution_ads_load": stored.attribution_ads,
     "attribution_rollup_day_ad": stored.attribution_by_ad,
     "attribution_rollup_day_campaign": stored.attribution_by_campaign,
