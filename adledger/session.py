@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 # per run), applied with ``SparkSession.builder.config(map=LARGE_CLUSTER_CONF)``.
 # Shuffles start with many partitions and adaptive execution merges them to
 # about 256 MB each and splits skewed join partitions; scans read 512 MB
-# splits; lookups under 64 MB are broadcast by measured size; stream state
-# lives in RocksDB instead of executor heap.
+# splits; lookups under 64 MB are broadcast by measured size.  The streaming
+# jobs keep no operator state, so their batches merge small shuffle
+# partitions as batch queries do.
 LARGE_CLUSTER_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,8 +24,6 @@ LARGE_CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -33,8 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting points at shared storage (HDFS, object store),
     so checkpoints, staged tables and stream state survive the loss of an
-    executor.  When the session has no such setting (a local run or a test),
-    a folder under the session's warehouse directory is registered instead.
+    executor.  Without the setting, a local session (one machine) gets a
+    folder under its warehouse directory; on a cluster that is an error, as
+    other machines could not read what is written there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.operators.accounts import adjacency, hierarchy, roots
+from adledger.operators.accounts import account_entries, adjacency, dedupe_per_root, hierarchy, roots
 from adledger.operators.latest import upsert
 from adledger.plans.google import account_platform, whitelisted_conversions
 from adledger.plans.facebook import active_accounts
@@ -180,3 +180,12 @@ def test_hierarchy_of_a_deep_tree(spark):
     links = spark.createDataFrame([(str(i), str(i + 1)) for i in range(107)], "manager_id string, client_id string")
     rows = hierarchy(accounts, links).collect()
     assert len(rows) == 108 and max(r.depth for r in rows) == 107 and {r.root_id for r in rows} == {"0"}
+
+
+def test_last_listing_of_an_account_names_it(spark):
+    entry = lambda i, n: {"customerId": i, "name": n}
+    pages = spark.createDataFrame(
+        [(2, "9", 2, [entry("1-1", "new"), entry("2", "two")]), (1, "9", 1, [entry("3", "three"), entry("11", "old")])],
+        "page_id long, root_manager_id string, page_no int, entries array<struct<customerId:string,name:string>>")
+    found = {r.account_id: (r.name, r.occurrences) for r in dedupe_per_root(account_entries(pages)).collect()}
+    assert found == {"11": ("new", 2), "2": ("two", 1), "3": ("three", 1)}

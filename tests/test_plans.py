@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.plans import attribution, events, retention
+from adledger.plans import attribution, events, google, retention
 from adledger.plans.reference_sql import JOBS
 from adledger.sinks import StoredTable, replace_days
 
@@ -63,3 +63,13 @@ def test_cohort_revenue_filters_purchases_at_the_scan(spark, sf0001):
     plan = plan_text(events.install_cohort_revenue(spark, sf0001))
     assert "EqualTo(event_name,af_purchase)" in plan
     assert "EqualTo(event_name,install)" in plan
+
+
+def test_report_lines_are_scanned_three_times_at_most(spark, sf0001):
+    cost = google.google_cost_daily(spark, sf0001)
+    cost.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        cost.explain()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    assert 1 <= sum("FileScan" in line and "line_no" in line for line in final.splitlines()) <= 3
