@@ -11,9 +11,9 @@ words; a shorter one suffices if the item's answer, its last words, is there as
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,30 +23,33 @@ from pyspark.sql import functions as F
 from adledger.llm.batches import stored, to_arrow
 from adledger.sources import load
 
-WORD = re.compile(r"\w+")
+# Words are runs of ASCII letters and digits and of all non-ASCII characters.
+SEPARATED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 WINDOWS = (24, 56)  # words of a document window, for short and for longer passages
 RANK = 128
 OVERSAMPLING = 8
-COSINE = 0.5
+COSINE = 0.3
 SAME_WORDS = 0.7  # share of the item's words, in order, that makes a leak
 REWORDED = 0.5  # share that makes a leak if the answer is there too
 ANSWER_WORDS = 8
 BLOCK_ITEMS = 4096  # items searched for in one pass over the documents
 SPAN = 8192  # words of a text projected at a time
+COMMON = 0.2  # share of documents from which on a word says little about a passage
+TELLING_WORDS = 8  # rarest words of an item that count however common they are
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "replace").translate(SEPARATED).split()
 
 
-def passages_of(words: list[str]) -> list[tuple[int, list[str]]]:
+def passages_of(words: list[bytes]) -> list[tuple[int, list[bytes]]]:
     """Window class and words of each passage of an item; half overlapping."""
     kind = int(len(words) > (WINDOWS[0] + WINDOWS[0] // 4))
     width = WINDOWS[kind] + WINDOWS[kind] // 4
     return [(kind, words[i:i + width]) for i in range(0, max(len(words) - width // 2, 1), width // 2)]
 
 
-def document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
+def document_frequencies(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, and the number of documents."""
     schema = "word int, n long"
     target = to_arrow(docs, schema)
@@ -66,14 +69,27 @@ def document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[n
     return counts[:-1], int(counts[-1])
 
 
-def tf_idf(words: list[str], vocabulary: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def weighted_vocabulary(items: list[tuple[int, list[bytes]]], vocabulary: dict[bytes, int], frequency: np.ndarray,
+                        texts: int) -> tuple[dict[bytes, int], np.ndarray]:
+    """The words that tell passages apart, numbered anew, and their inverse
+    document frequencies.  Very common words are left out, except where an
+    item has few others."""
+    telling = {w for w, i in vocabulary.items() if frequency[i] <= COMMON * texts}
+    for _, words in items:
+        telling.update(sorted(set(words), key=lambda w: (frequency[vocabulary[w]], w))[:TELLING_WORDS])
+    kept = sorted(telling)
+    counts = frequency[[vocabulary[w] for w in kept]]
+    return {w: i for i, w in enumerate(kept)}, np.log((texts + 1) / (counts + 1)) + 0.01
+
+
+def tf_idf(words: list[bytes], vocabulary: dict[bytes, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Columns and values of a passage's row, scaled to length 1."""
-    columns, counts = np.unique([vocabulary[w] for w in words], return_counts=True)
+    columns, counts = np.unique(np.array([vocabulary[w] for w in words if w in vocabulary], np.int64), return_counts=True)
     values = counts * idf[columns]
     return columns, values / max(np.linalg.norm(values), 1e-12)
 
 
-def _product(items: DataFrame, vocabulary: dict[str, int], idf: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _product(items: DataFrame, vocabulary: dict[bytes, int], idf: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``A' A right`` for the TF-IDF matrix ``A`` of the items' passages; each
     task sums over its own passages."""
     schema = "word int, y array<double>"
@@ -100,7 +116,7 @@ def _product(items: DataFrame, vocabulary: dict[str, int], idf: np.ndarray, righ
     return out
 
 
-def latent_axes(items: DataFrame, vocabulary: dict[str, int], idf: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_axes(items: DataFrame, vocabulary: dict[bytes, int], idf: np.ndarray, rank: int = RANK) -> np.ndarray:
     """The first right singular vectors, a row per word, by a randomised SVD
     with one power step."""
     width = min(rank + OVERSAMPLING, len(vocabulary))
@@ -112,9 +128,9 @@ def latent_axes(items: DataFrame, vocabulary: dict[str, int], idf: np.ndarray, r
     return (basis @ turn[:, ::-1][:, strong])[:, :rank]
 
 
-def common_words(item: list[str], text: list[str]) -> int:
+def common_words(item: list[bytes], text: list[bytes]) -> int:
     """Length of the longest common subsequence, a bit per word of ``item``."""
-    places: dict[str, int] = {}
+    places: dict[bytes, int] = {}
     for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
@@ -128,9 +144,13 @@ def common_words(item: list[str], text: list[str]) -> int:
 class PassageSearch:
     """Finds the items of one block in texts."""
 
-    def __init__(self, items: list[tuple[int, list[str]]], vocabulary: dict[str, int], idf: np.ndarray, axes: np.ndarray):
-        self.items, self.vocabulary = items, vocabulary
-        self.axes = np.vstack([idf[:, None] * axes, np.zeros((1, axes.shape[1]))]).astype(np.float32)
+    def __init__(self, items: list[tuple[int, list[bytes]]], vocabulary: dict[bytes, int], idf: np.ndarray, axes: np.ndarray):
+        self.items = items
+        self.axes = (idf[:, None] * axes).astype(np.float32)
+        # Words of a text that no item has weigh as much as an average known one; common ones nothing.
+        common = {w for _, words in items for w in words} - vocabulary.keys()
+        self.places = vocabulary | dict.fromkeys(common, len(vocabulary))
+        self.energy = np.array([*idf**2, 0.0, np.mean(idf**2)])
         self.targets = []
         for kind in range(len(WINDOWS)):
             made = [(i, tf_idf(words, vocabulary, idf)) for i, (_, item) in enumerate(items)
@@ -139,22 +159,26 @@ class PassageSearch:
             latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
             self.targets.append((np.array([i for i, _ in made], np.int64), latent.astype(np.float32)))
 
-    def candidates(self, words: list[str]) -> dict[tuple[int, int], float]:
+    def candidates(self, words: list[bytes]) -> dict[tuple[int, int], float]:
         """Cosine of each close pair of item and window start; of windows
         that overlap, only the closest."""
-        get, none = self.vocabulary.get, len(self.vocabulary)
-        ids = np.array([get(w, none) for w in words], np.int64)
-        found: dict[tuple[int, int], float] = {}
+        known_words = len(self.axes)
+        ids = np.fromiter(map(self.places.get, words, repeat(known_words + 1)), np.int64, len(words))
+        found: dict[tuple[int, int], tuple[float, int]] = {}
         for base in range(0, len(ids), SPAN):
-            part = self.axes[ids[base:base + SPAN + max(WINDOWS)]]
-            sums = np.vstack([np.zeros((1, part.shape[1]), np.float32), np.cumsum(part, axis=0)])
+            part = ids[base:base + SPAN + max(WINDOWS)]
+            known = part < known_words
+            energy = np.concatenate([[0.0], np.cumsum(self.energy[part])])
+            before = np.concatenate([[0], np.cumsum(known)])  # known words up to each place
+            sums = np.zeros((before[-1] + 1, self.axes.shape[1]), np.float32)
+            np.cumsum(self.axes[part[known]], axis=0, out=sums[1:])
             for width, (owners, latent) in zip(WINDOWS, self.targets):
                 if not len(owners):
                     continue
                 starts = np.arange(0, max(min(SPAN, len(part)), 1), width // 4)
-                window = sums[np.minimum(starts + width, len(part))] - sums[starts]
-                length = np.maximum(np.linalg.norm(window, axis=1), 1e-6)
-                cosine = window @ latent.T / length[:, None]
+                ends = np.minimum(starts + width, len(part))
+                length = np.sqrt(np.maximum(energy[ends] - energy[starts], 1e-6)).astype(np.float32)
+                cosine = (sums[before[ends]] - sums[before[starts]]) @ latent.T / length[:, None]
                 for at, target in zip(*np.nonzero(cosine >= COSINE)):
                     key = (int(owners[target]), (base + int(starts[at])) // width)
                     if cosine[at, target] > found.get(key, (0.0, 0))[0]:
@@ -200,8 +224,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not items:
             continue
         vocabulary = {word: i for i, word in enumerate(sorted({w for _, words in items for w in words}))}
-        frequency, texts_seen = document_frequencies(texts, vocabulary)
-        idf = np.log((texts_seen + 1) / (frequency + 1)) + 0.01
+        vocabulary, idf = weighted_vocabulary(items, vocabulary, *document_frequencies(texts, vocabulary))
         axes = latent_axes(own, vocabulary, idf)
 
         def run(batches: Iterator[pa.RecordBatch], given=(items, vocabulary, idf, axes)) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from adledger.llm import decontamination
-from adledger.llm.decontamination import common_words, find_leaks, latent_axes, without_leaks
+from adledger.llm.decontamination import common_words, find_leaks, latent_axes, without_leaks, words_of
 
 
 def prose(rng: random.Random, words: int) -> str:
@@ -58,11 +58,11 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
 def test_randomised_axes_span_the_strongest_directions(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, 40)) for i in range(12)]
-    vocabulary = {w: i for i, w in enumerate(sorted({w for _, t in items for w in t.split()}))}
+    vocabulary = {w: i for i, w in enumerate(sorted({w for _, t in items for w in words_of(t)}))}
     idf = np.ones(len(vocabulary))
     rows = np.zeros((len(items), len(vocabulary)))
     for i, text in items:
-        columns, values = decontamination.tf_idf(text.split(), vocabulary, idf)
+        columns, values = decontamination.tf_idf(words_of(text), vocabulary, idf)
         rows[i, columns] = values
     axes = latent_axes(spark.createDataFrame(items, "item_id long, text string"), vocabulary, idf)
     exact = np.linalg.svd(rows, full_matrices=False)[1]
