@@ -111,7 +111,7 @@ def write_training_order(docs: DataFrame, folder: str, key: int, length: int = S
     ``crc32``.  A task writes a shard under a temporary name and then renames it, so a repeated task leaves
     the same file.
     """
-    packed = stored(packed_sequences(docs, length, vocabulary), "sequences")
+    packed = stored(packed_sequences(docs, length, vocabulary), "sequences", compression="zstd")
     counts = packed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     total = packed.count()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per task that packed
