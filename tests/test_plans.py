@@ -9,12 +9,19 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.plans import attribution, events, google, retention
+from adledger.plans import attribution, events, facebook, google, retention, snapchat, unified
 from adledger.plans.reference_sql import JOBS
 from adledger.sinks import StoredTable, replace_days
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"]
-BATCH_JOBS = sorted(n for n in JOBS if not n.startswith("streaming_"))
+# Stored loads are planned as their transforms; what they return is a table scan.
+TRANSFORMS = [
+    attribution.load_attribution_ads, attribution.attribution_rollup_day_ad, retention.load_retention,
+    retention.retention_summary, retention.retention_cohort_backfill, google.google_cost_daily,
+    google.google_conversions_daily, facebook.facebook_daily, snapchat.snapchat_daily, unified.unified_ad_performance,
+]
+STORING = ("adledger.plans.stored", "adledger.plans.export", "adledger.streaming.jobs")
+BATCH_JOBS = [job for job in JOBS.values() if job.__module__ not in STORING] + TRANSFORMS
 
 
 def plan_text(df) -> str:
@@ -24,9 +31,9 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_python_evaluation(spark, sf0001, name):
-    plan = plan_text(JOBS[name](spark, sf0001))
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda job: job.__name__)
+def test_no_python_evaluation(spark, sf0001, job):
+    plan = plan_text(job(spark, sf0001))
     assert not [node for node in PYTHON_NODES if node in plan]
 
 
