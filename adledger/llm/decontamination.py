@@ -28,11 +28,11 @@ SEPARATED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 WINDOWS = (24, 56)  # words of a document window, for short and for longer passages
 RANK = 128
 OVERSAMPLING = 8
-COSINE = 0.3
+COSINE = 0.3  # least closeness of a candidate, as a share of what an exact copy reaches
 SAME_WORDS = 0.7  # share of the item's words, in order, that makes a leak
 REWORDED = 0.5  # share that makes a leak if the answer is there too
 ANSWER_WORDS = 8
-BLOCK_ITEMS = 4096  # items searched for in one pass over the documents
+BLOCK_ITEMS = 1024  # items searched for in one pass over the documents; the axes keep less of each if there are more
 SPAN = 8192  # words of a text projected at a time
 COMMON = 0.2  # share of documents from which on a word says little about a passage
 TELLING_WORDS = 8  # rarest words of an item that count however common they are
@@ -154,10 +154,12 @@ class PassageSearch:
         self.targets = []
         for kind in range(len(WINDOWS)):
             made = [(i, tf_idf(words, vocabulary, idf)) for i, (_, item) in enumerate(items)
-                    for k, words in passages_of(item) if k == kind and words]
+                    for k, words in passages_of(item) if k == kind and not vocabulary.keys().isdisjoint(words)]
             latent = np.array([values @ axes[columns] for _, (columns, values) in made]).reshape(len(made), axes.shape[1])
-            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-            self.targets.append((np.array([i for i, _ in made], np.int64), latent.astype(np.float32)))
+            # The axes keep only this share of a passage's length, so even its exact copy comes no closer.
+            kept = np.linalg.norm(latent, axis=1)
+            latent /= np.maximum(kept, 1e-12)[:, None]
+            self.targets.append((np.array([i for i, _ in made], np.int64), latent.astype(np.float32), (COSINE * kept).astype(np.float32)))
 
     def candidates(self, words: list[bytes]) -> dict[tuple[int, int], float]:
         """Cosine of each close pair of item and window start; of windows
@@ -172,16 +174,16 @@ class PassageSearch:
             before = np.concatenate([[0], np.cumsum(known)])  # known words up to each place
             sums = np.zeros((before[-1] + 1, self.axes.shape[1]), np.float32)
             np.cumsum(self.axes[part[known]], axis=0, out=sums[1:])
-            for width, (owners, latent) in zip(WINDOWS, self.targets):
+            for width, (owners, latent, least) in zip(WINDOWS, self.targets):
                 if not len(owners):
                     continue
                 starts = np.arange(0, max(min(SPAN, len(part)), 1), width // 4)
                 ends = np.minimum(starts + width, len(part))
                 length = np.sqrt(np.maximum(energy[ends] - energy[starts], 1e-6)).astype(np.float32)
                 cosine = (sums[before[ends]] - sums[before[starts]]) @ latent.T / length[:, None]
-                for at, target in zip(*np.nonzero(cosine >= COSINE)):
+                for at, target in zip(*np.nonzero(cosine >= least)):
                     key = (int(owners[target]), (base + int(starts[at])) // width)
-                    if cosine[at, target] > found.get(key, (0.0, 0))[0]:
+                    if cosine[at, target] > found.get(key, (-1.0, 0))[0]:
                         found[key] = (float(cosine[at, target]), base + int(starts[at]))
         return {(item, start): cosine for (item, _), (cosine, start) in found.items()}
 

@@ -55,6 +55,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert find_leaks(frame.limit(0), benchmark).count() == find_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_exact_copies_are_found_among_thousands_of_items(spark):
+    rng = random.Random(7)
+    items = [(i, prose(rng, rng.randint(15, 59))) for i in range(2100)]
+    docs = [(d, " ".join(prose(rng, 60) + " " + text for _, text in items[d::210])) for d in range(210)]
+    rows = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                      spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(i, i % 210) for i in range(2100)} <= {(r.item_id, r.doc_id) for r in rows}
+
+
 def test_randomised_axes_span_the_strongest_directions(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, 40)) for i in range(12)]
