@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from adledger.llm.batches import map_slices, stored
 from adledger.llm.components import components
+from adledger.llm.filtering import with_value
 from adledger.sources import load
 
 SHINGLE_WORDS = 4
@@ -86,6 +87,12 @@ def close_pairs(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return one.join(other, same & near & once).select(F.col("a.bits").alias("u"), F.col("b.bits").alias("v"))
 
 
+def _with_root(groups: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """``groups``, one row per distinct ``bits``, with ``root``, which linked ones share."""
+    linked = components(close_pairs(groups.select("bits"), distance))
+    return groups.join(linked.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``doc_id``, ``bits`` and ``component_id``, the smallest ``doc_id``
     reachable over links, one row per input row.
@@ -96,8 +103,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     groups = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
-    linked = components(close_pairs(groups.select("bits"), distance))
-    rooted = groups.join(linked.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    rooted = _with_root(groups, distance)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return (prints.join(rooted.join(smallest, "root").select("bits", "component_id"), "bits")
             .select("doc_id", "bits", "component_id"))
@@ -109,16 +115,16 @@ def as_hex(bits: Column) -> Column:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns, and of each group of near-duplicates only
-    the row with the smallest ``doc_id``.  Of rows that repeat this id one
-    stays; rows without an id cannot be told apart and all stay."""
-    found = stored(near_duplicates(docs), "near-duplicates")
-    kept = docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
-    repeated = stored(found.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
-                      .where("copies > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    the row with the smallest ``doc_id``; rows without an id come last.
+
+    Rows are told apart by a stored key of their own, so ids may repeat or be null.
+    """
+    rows = stored(with_value(docs, lambda: fingerprint, "long").withColumn("key", F.monotonically_increasing_id()), "fingerprinted-rows")
+    doc_id = F.col("row.doc_id")
+    first = F.min(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "key")).alias("first")
+    groups = stored(rows.groupBy(F.col("value").alias("bits")).agg(first), "fingerprint-groups")
+    kept = _with_root(groups).groupBy("root").agg(F.min("first").alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

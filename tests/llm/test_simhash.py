@@ -56,5 +56,12 @@ def test_groups_of_odd_rows(spark):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 7]
     unnamed = docs.unionByName(docs.limit(1).selectExpr("cast(null as long) doc_id", "text", "component_id"))
-    assert without_near_duplicates(unnamed).count() == 5
+    assert without_near_duplicates(unnamed).count() == 4
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    one, other, third = "a first text about rivers", "quite another one on paper", "the last has no id at all"
+    docs = spark.createDataFrame([(5, one), (5, other), (2, other), (None, third), (None, third), (None, one)], "doc_id long, text string")
+    kept = [tuple(r) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(2, other), (5, one), (None, third)]
