@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.llm.batches import stored, to_arrow
+from adledger.llm.filtering import with_value
 from adledger.sources import load
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
@@ -204,6 +205,21 @@ class PassageSearch:
         return list(best.values())
 
 
+def _searches(texts: DataFrame, benchmark: DataFrame) -> Iterator[tuple]:
+    """The arguments of :class:`PassageSearch` for each block of items."""
+    numbered = stored(benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+                      .withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-benchmark.count() // BLOCK_ITEMS) or 1))),
+                      "benchmark-items")
+    for block in [row[0] for row in numbered.select("block").distinct().orderBy("block").collect()]:
+        own = numbered.where(F.col("block") == block)
+        items = [(row.item_id, words) for row in own.collect() if (words := words_of(row.text))]
+        if not items:
+            continue
+        vocabulary = {word: i for i, word in enumerate(sorted({w for _, words in items for w in words}))}
+        vocabulary, idf = weighted_vocabulary(items, vocabulary, *document_frequencies(texts, vocabulary))
+        yield items, vocabulary, idf, latent_axes(own, vocabulary, idf)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document with every benchmark item found in it.
 
@@ -215,21 +231,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, cosine double, common_words double, first_word int"
     target = to_arrow(docs, schema)
     texts = docs.select("doc_id", "text")
-    numbered = stored(benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-                      .withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-benchmark.count() // BLOCK_ITEMS) or 1))),
-                      "benchmark-items")
-    blocks = [row[0] for row in numbered.select("block").distinct().orderBy("block").collect()]
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in blocks:
-        own = numbered.where(F.col("block") == block)
-        items = [(row.item_id, words) for row in own.collect() if (words := words_of(row.text))]
-        if not items:
-            continue
-        vocabulary = {word: i for i, word in enumerate(sorted({w for _, words in items for w in words}))}
-        vocabulary, idf = weighted_vocabulary(items, vocabulary, *document_frequencies(texts, vocabulary))
-        axes = latent_axes(own, vocabulary, idf)
+    for made in _searches(texts, benchmark):
 
-        def run(batches: Iterator[pa.RecordBatch], given=(items, vocabulary, idf, axes)) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], given=made) -> Iterator[pa.RecordBatch]:
             search = PassageSearch(*given)
             for batch in batches:
                 rows = [(doc_id.as_py(), *leak) for doc_id, text in zip(batch.column("doc_id"), batch.column("text"))
@@ -241,9 +246,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all columns, without the documents that hold an item."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with all columns, without the rows whose text holds an item.
+    Ids play no part; they may repeat or be null."""
+    kept = None
+    for made in _searches(docs.select("text"), benchmark):
+
+        def is_clean(given=made):
+            search = PassageSearch(*given)
+            return lambda text: not search.leaks(text)
+
+        # Stored between blocks, so that a task holds one search at a time.
+        rows = docs if kept is None else stored(kept, "without-leaks")
+        kept = with_value(rows, is_clean, "boolean").where("value").select("row.*")
+    return docs if kept is None else kept
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,20 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert len(rows) == len(expected) + 1  # the repeated row
     clean = without_leaks(frame, benchmark)
     assert clean.columns == frame.columns
-    assert sorted(r.doc_id for r in clean.collect() if r.doc_id is not None) == sorted(
+    assert sorted(r.doc_id for r in clean.collect()) == sorted(
         {d[0] for d in docs if d[0] is not None} - {d for d, _ in expected if d is not None})
     assert find_leaks(frame.limit(0), benchmark).count() == find_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_each_row_is_judged_by_its_own_text(spark, monkeypatch):
+    rng = random.Random(8)
+    items, clean = [(i, prose(rng, 40)) for i in range(4)], [prose(rng, 50) for _ in range(2)]
+    docs = [(None, items[0][1]), (None, clean[0]), (1, items[1][1]), (1, clean[1]), (2, items[2][1]), (3, items[3][1])]
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 1)  # several passes
+    kept = without_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, clean[0]), (1, clean[1])}
+
+
 def test_exact_copies_are_found_among_thousands_of_items(spark):
     rng = random.Random(7)
     items = [(i, prose(rng, rng.randint(15, 59))) for i in range(2100)]
