@@ -44,7 +44,7 @@ def document_terms(text: Column) -> Column:
         longer = F.filter(words, lambda w: F.length(w) > chars)
         return F.transform(longer, lambda w: F.concat(F.substring(w, 1, chars), F.lit("*")))
 
-    whole = F.filter(words, lambda w: F.length(w) >= min(STEM_CHARS))
+    whole = F.filter(words, lambda w: w != "")
     return F.array_distinct(F.concat(whole, *map(stems, STEM_CHARS)))
 
 

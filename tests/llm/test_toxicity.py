@@ -38,6 +38,14 @@ def test_learned_insults_decide(spark):
     assert model.score(frame.limit(0)).count() == 0
 
 
+def test_short_insults_are_learned(spark):
+    rows = [(i, text.replace("zorkface", "zok").replace("blimpnose", "bn").replace("grumblet", "gru"), y)
+            for i, text, y in texts(random.Random(2), 400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert set(lexicon) == {"zok", "bn", "gru"}
+    assert toxicity.Featurizer(lexicon)("you zok")[1] == 1 and toxicity.Featurizer(lexicon)("the zoks")[1] == 0
+
+
 def test_without_two_classes_the_share_is_the_score(spark):
     docs = spark.createDataFrame([(i, "text") for i in range(9)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 0) for i in range(9)], "doc_id long, toxic int")
