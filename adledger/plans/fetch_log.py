@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions import strip_dashes, utc_date
-from adledger.operators.windows import check_range
+from adledger.operators.windows import check_range, uncovered_ranges
 from adledger.sources import load
-from adledger.sources.fetches import SCOPE_COLUMNS, is_successful, latest_per_scope
+from adledger.sources.fetches import SCOPE_COLUMNS, is_successful, latest_per_scope, successful
 
 # Report tables landed per fetch, and the fetch sources that fill them.
 REPORT_TABLES = {
@@ -140,6 +140,18 @@ def landed_counts(spark: SparkSession, fetches: DataFrame, tables: dict[str, Dat
     return out.select("source", "fetch_day", "fetch_id", landed.cast("bigint").alias("landed_rows"))
 
 
+def fetch_gaps(accounts: DataFrame, fetches: DataFrame, through_day: dt.date) -> DataFrame:
+    """Stretches of each Facebook account's validity, up to ``through_day``,
+    that no successful insights request ever asked for.
+
+    A request that brought no rows still covers its days.  An account without
+    a start or end date has no validity to cover."""
+    validity = accounts.where((F.col("network") == "facebook") & F.col("end_date").isNotNull()).select(
+        "account_id", F.col("start_date").alias("from_day"), F.least("end_date", F.lit(through_day)).alias("to_day"))
+    gaps = uncovered_ranges(validity, successful(fetches, "fb_insights"), "account_id")
+    return gaps.withColumn("days", F.datediff("gap_to", "gap_from") + 1)
+
+
 # Jobs over a data folder ------------------------------------------------------------
 
 DEFAULT_RANGE = (dt.date(2024, 3, 1), dt.date(2024, 5, 29))
@@ -168,8 +180,26 @@ def raw_report_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_counts(spark, load(spark, data_dir, "report_fetches"), tables)
 
 
+def report_fetch_gaps(spark: SparkSession, data_dir: str, through_day: dt.date = DEFAULT_RANGE[1]) -> DataFrame:
+    return fetch_gaps(load(spark, data_dir, "ad_accounts"), load(spark, data_dir, "report_fetches"), through_day)
+
+
 # Reference SQL (DuckDB) over the input tables as views.
 
+FETCH_GAPS_SQL = """
+WITH days AS (
+  SELECT account_id, CAST(unnest(generate_series(start_date, least(end_date, DATE '2024-05-29'), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM ad_accounts WHERE network = 'facebook' AND end_date IS NOT NULL
+), missing AS (
+  SELECT account_id, day, day - CAST(row_number() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS stretch
+  FROM days d WHERE NOT EXISTS (
+    SELECT 1 FROM report_fetches f WHERE f.source = 'fb_insights' AND f.http_status = 200 AND f.account_id = d.account_id
+                                     AND d.day BETWEEN f.from_day AND f.to_day)
+)
+SELECT account_id, min(day) AS gap_from, max(day) AS gap_to, CAST(count(*) AS INTEGER) AS days
+FROM missing GROUP BY account_id, stretch
+"""
+
 LATEST_PER_SCOPE_SQL = """
 WITH s AS (
   SELECT *, count(*) OVER (PARTITION BY source, app_id, platform, account_id, campaign_id, from_day, to_day)

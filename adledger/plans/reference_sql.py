@@ -9,11 +9,15 @@ check the allowed error against exact counts instead.
 
 from __future__ import annotations
 
-from adledger.plans import attribution, checks, export, facebook, fetch_log, google, retention, snapchat, stored, unified
-from adledger.plans import events
+from adledger.plans import (ad_countries, ad_names, attribution, checks, events, export, facebook, fetch_log, google, manager_spend,
+                            retention, snapchat, stored, unified)
 from adledger.streaming import jobs as streaming
 
 SQL_BY_RESULT: dict[str, str] = {
+    "facebook_installs_by_country": ad_countries.INSTALLS_BY_COUNTRY_SQL,
+    "facebook_name_history": ad_names.NAME_HISTORY_SQL,
+    "google_manager_spend": manager_spend.MANAGER_SPEND_SQL,
+    "report_fetch_gaps": fetch_log.FETCH_GAPS_SQL,
     "unified_cost_balance": checks.UNIFIED_COST_BALANCE_SQL,
     "platform_label_conflicts": checks.PLATFORM_LABEL_CONFLICTS_SQL,
     "attribution_ads_load": attribution.ATTRIBUTION_ADS_SQL,
@@ -70,6 +74,10 @@ SQL_BY_RESULT: dict[str, str] = {
 
 # The job of each result, taking (spark, data_dir).
 JOBS = {
+    "facebook_installs_by_country": ad_countries.facebook_installs_by_country,
+    "facebook_name_history": ad_names.facebook_name_history,
+    "google_manager_spend": manager_spend.google_manager_spend,
+    "report_fetch_gaps": fetch_log.report_fetch_gaps,
     "unified_cost_balance": checks.unified_cost_balance,
     "platform_label_conflicts": checks.platform_label_conflicts,
     "attribution_ads_load": stored.attribution_ads,
