@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from adledger.plans import (ad_countries, ad_names, attribution, checks, events, export, facebook, fetch_log, google, manager_spend,
                             retention, snapchat, stored, unified)
-from adledger.streaming import jobs as streaming
+from adledger.streaming import jobs as streaming, retention as streaming_retention
 
 SQL_BY_RESULT: dict[str, str] = {
     "facebook_installs_by_country": ad_countries.INSTALLS_BY_COUNTRY_SQL,
@@ -70,6 +70,7 @@ SQL_BY_RESULT: dict[str, str] = {
     "streaming_install_counts": streaming.INSTALL_COUNTS_SQL,
     "streaming_late_arrivals": streaming.LATE_ARRIVALS_SQL,
     "streaming_facebook_upsert": streaming.FACEBOOK_UPSERT_SQL,
+    "streaming_day1_retention": streaming_retention.DAY1_RETENTION_SQL,
 }
 
 # The job of each result, taking (spark, data_dir).
@@ -130,4 +131,5 @@ JOBS = {
     "streaming_install_counts": streaming.streaming_install_counts,
     "streaming_late_arrivals": streaming.streaming_late_arrivals,
     "streaming_facebook_upsert": streaming.streaming_facebook_upsert,
+    "streaming_day1_retention": streaming_retention.streaming_day1_retention,
 }
