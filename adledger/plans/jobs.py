@@ -29,9 +29,9 @@ def open_table(spark: SparkSession, name: str, location: str, like: DataFrame,
 
 
 def load_attribution(spark: SparkSession, report: DataFrame, fetches: DataFrame, ads: StoredTable,
-                     by_ad: StoredTable, by_campaign: StoredTable) -> list[dt.date]:
+                     by_ad: StoredTable | None = None, by_campaign: StoredTable | None = None) -> list[dt.date]:
     """Replace the attribution rows of every app, platform and day won by a
-    fetch of this run that has rows, then refresh both rollups for those
+    fetch of this run that has rows, then refresh the rollups given for those
     days (keys gone from the reload disappear).  An empty report changes
     nothing.  Returns the reloaded days."""
     new = attribution.attribution_ads(report, fetches)
@@ -40,24 +40,29 @@ def load_attribution(spark: SparkSession, report: DataFrame, fetches: DataFrame,
     merge_scope(ads, new, scope, [*attribution.SCOPE, "stats_day"])
     days = affected_days(scope, "stats_day")
     stored = ads.days(days)
-    replace_days(by_ad, attribution.rollup(stored, "ad_id"), days)
-    replace_days(by_campaign, attribution.rollup(stored, "campaign_id"), days)
+    for rollup, key in ((by_ad, "ad_id"), (by_campaign, "campaign_id")):
+        if rollup:
+            replace_days(rollup, attribution.rollup(stored, key), days)
     return days
 
 
 def load_retention(spark: SparkSession, report: DataFrame, fetches: DataFrame, detail: StoredTable,
-                   summary: StoredTable) -> list[dt.date]:
+                   summary: StoredTable | None = None) -> list[dt.date]:
     """Replace retention detail per app, platform and fetched day (an empty
-    latest fetch clears its days) and rebuild the subtotals of the reloaded
+    latest fetch clears its days) and rebuild the subtotals, if given, of the reloaded
     days; other days keep their rows."""
     new = retention.retention_rows(report, fetches)
     scope = day_winners(successful(fetches, retention.SOURCE), retention.SCOPE)
     merge_scope(detail, new, scope, [*retention.SCOPE, "stats_day"])
     days = affected_days(scope, "stats_day")
-    replace_days(summary, retention.retention_with_subtotals(detail.days(days)), days)
+    if summary:
+        replace_days(summary, retention.retention_with_subtotals(detail.days(days)), days)
     return days
 
 
+FILE_KEYS = ["stats_day", "mcc", "account_id"]
+
+
 def _file_scope(lines: DataFrame, fetches: DataFrame, kind: str) -> DataFrame:
     """Folder day, manager and account of the report files that a run brought."""
     pf = path_fields()
@@ -66,6 +71,14 @@ def _file_scope(lines: DataFrame, fetches: DataFrame, kind: str) -> DataFrame:
             .select(day.alias("stats_day"), pf["mcc"].alias("mcc"), pf["account_id"].alias("account_id")).distinct())
 
 
+def load_conversions(lines: DataFrame, fetches: DataFrame, conversions: StoredTable) -> DataFrame:
+    """Replace the stored conversions of each day, manager and account that the run
+    brought a conversion file for.  Returns these keys."""
+    scope = _file_scope(lines, fetches, "conv")
+    merge_scope(conversions, google.conversion_rows(lines, fetches), scope, FILE_KEYS)
+    return scope
+
+
 def load_google(spark: SparkSession, lines: DataFrame, fetches: DataFrame, accounts: DataFrame, types: DataFrame,
                 cost: StoredTable, conversions: StoredTable) -> list[dt.date]:
     """Load the report files of one run, for whole days or single accounts.
@@ -75,11 +88,9 @@ def load_google(spark: SparkSession, lines: DataFrame, fetches: DataFrame, accou
     their platform and conversions anew from all that is stored for the day,
     so a late conversion file also corrects costs loaded before it.  Returns
     the days touched."""
-    scope_keys = ["stats_day", "mcc", "account_id"]
-    cost_scope, conversion_scope = (_file_scope(lines, fetches, kind) for kind in ("cost", "conv"))
-    merge_scope(conversions, google.conversion_rows(lines, fetches), conversion_scope, scope_keys)
+    cost_scope, conversion_scope = _file_scope(lines, fetches, "cost"), load_conversions(lines, fetches, conversions)
     days = affected_days(cost_scope.unionByName(conversion_scope))
-    kept = cost.days(days).join(cost_scope, scope_keys, "left_anti").drop("platform", "conversions")
+    kept = cost.days(days).join(cost_scope, FILE_KEYS, "left_anti").drop("platform", "conversions")
     reported = kept.unionByName(google.cost_rows(lines, fetches))
     replace_days(cost, google.corrected_cost(reported, conversions.days(days), accounts, types), days)
     return days
@@ -107,7 +118,6 @@ def replace_fact_range(spark: SparkSession, fact: DataFrame, table: StoredTable,
 
 
 def overwrite_present_days(table: StoredTable, rows: DataFrame) -> list[dt.date]:
-    """Overwrite only the day partitions that ``rows`` has rows for."""
-    days = affected_days(rows, table.partition_col)
-    replace_days(table, rows, days)
-    return days
+    """Overwrite only the day partitions that ``rows`` has rows for and whose
+    content differs.  Returns the days written."""
+    return replace_days(table, rows)

@@ -2,9 +2,11 @@
 
 Parquet has no UPDATE, DELETE or MERGE, so every mutation is written as a
 pure function of (stored rows of the affected days, new rows) whose result
-is staged in the shared checkpoint folder and then overwrites exactly those
-day partitions.  Partitions outside the affected days are never read or
-written.  A day that ends up with no rows is cleared with a static
+overwrites exactly those day partitions.  Partitions outside the affected days are never read or
+written.  Days that the table does not hold yet are written at once.  Otherwise the result
+is first staged in the shared checkpoint folder, as it may read what it replaces, and compared with
+the stored days by a digest: only days whose content differs are written.
+A day that ends up with no rows is cleared with a static
 ``INSERT OVERWRITE ... PARTITION`` of zero rows, because a dynamic
 overwrite leaves partitions it writes no rows to untouched.
 
@@ -61,7 +63,7 @@ class StoredTable:
         ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in self.schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({ddl}) USING parquet "
-            f"PARTITIONED BY ({_quote(partition_col)}) LOCATION '{self.location}'"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quote(partition_col)}) LOCATION '{self.location}'"
         )
         spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
 
@@ -70,15 +72,19 @@ class StoredTable:
 
     def days(self, days: Sequence[dt.date]) -> DataFrame:
         """Stored rows of the given days only (partition pruned)."""
-        return self.read().where(F.col(self.partition_col).isin(list(days)))
+        return self.read().where(F.col(self.partition_col).isin(list(days)) if days else F.lit(False))
+
+    def held_days(self) -> set[dt.date]:
+        """Days that have a partition, from the catalog alone."""
+        names = [r.partition.partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {_quote(self.name)}").collect()]
+        return {dt.date.fromisoformat(name) for name in names}
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def _insert(self, rows: DataFrame) -> None:
-        """Overwrite the partitions ``rows`` has rows for, and no others."""
-        (by_partition(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]), self.partition_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.location))
-        self.spark.sql(f"REFRESH TABLE {_quote(self.name)}")
-        self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
+        """Overwrite the partitions ``rows`` has rows for, and no others; new ones enter the catalog."""
+        by_partition(self.typed(rows), self.partition_col).write.insertInto(_quote(self.name), overwrite=True)
 
     def _clear(self, day: dt.date) -> None:
         nulls = ", ".join(
@@ -94,8 +100,7 @@ def _stage(table: StoredTable, rows: DataFrame) -> DataFrame:
     read them back, cutting the lineage to the table about to be
     overwritten.  Content without any row reads back as such."""
     path = run_folder(table.spark, "stage")
-    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
-    by_partition(typed, table.partition_col).write.mode("errorifexists").partitionBy(table.partition_col).parquet(path)
+    by_partition(table.typed(rows), table.partition_col).write.mode("errorifexists").partitionBy(table.partition_col).parquet(path)
     return table.spark.read.schema(table.schema).parquet(path)
 
 
@@ -110,20 +115,42 @@ def affected_days(scope: DataFrame, partition_col: str = "stats_day") -> list[dt
     return days
 
 
-def replace_days(table: StoredTable, rows: DataFrame, days: Sequence[dt.date]) -> None:
-    """Make ``rows`` the whole content of the given day partitions.  Rows of
-    other days are ignored; a row without a day is an error."""
-    days = sorted(set(days))
-    if not days:
-        return
-    day = F.col(table.partition_col)
-    staged = _stage(table, rows.where(day.isin(days) | day.isNull()).select(*table.columns))
-    present = set(affected_days(staged, table.partition_col))
-    if present:
-        table._insert(staged)
-    for day in days:
-        if day not in present:
-            table._clear(day)
+def day_digests(rows: DataFrame, day: str) -> dict[dt.date, tuple]:
+    """Per day, the number of rows and the sum of their hashes: equal for equal
+    rows in any order.  Hashes skip nulls, so where they stand is hashed too."""
+    row = F.xxhash64(*[c for name in rows.columns for c in (F.col(name), F.col(name).isNull())]).cast("decimal(38,0)")
+    return {r[0]: (r[1], r[2]) for r in rows.groupBy(day).agg(F.count(F.lit(1)), F.sum(row)).collect()}
+
+
+def replace_days(table: StoredTable, rows: DataFrame, days: Sequence[dt.date] | None = None, whole: bool = False) -> list[dt.date]:
+    """Make ``rows`` the whole content of the given day partitions; without ``days``, of
+    those that it has rows for or, with ``whole``, of the table.
+    Rows of other days are ignored; a row without a day is an error.
+    Days whose stored content is equal are not written.  Returns the days that were."""
+    if days is not None and not days:
+        return []
+    day, message = F.col(table.partition_col), f"row without {table.partition_col}"
+    rows = rows.select(*table.columns)
+    if days is not None:
+        rows = rows.where(day.isin(list(set(days))) | day.isNull())
+    held = table.held_days() if days is None else table.held_days() & set(days)
+    if not held:
+        before = table.held_days()
+        table._insert(rows.withColumn(table.partition_col, F.when(day.isNull(), F.raise_error(F.lit(message))).otherwise(day)))
+        return sorted(table.held_days() - before)
+    staged = _stage(table, rows)
+    new = day_digests(staged, table.partition_col)
+    if None in new:
+        raise ValueError(message)
+    keeps_others = days is None and not whole
+    old = day_digests(table.days(held & new.keys() if keeps_others else held), table.partition_col)
+    changed = [d for d in new if new[d] != old.get(d)]
+    if changed:
+        table._insert(staged.where(day.isin(changed)))
+    emptied = [d for d in old if d not in new]
+    for d in emptied:
+        table._clear(d)
+    return sorted(changed + emptied)
 
 
 def merge_scope(table: StoredTable, new_rows: DataFrame, scope: DataFrame, scope_keys: Sequence[str]) -> None:

@@ -30,6 +30,27 @@ def test_replace_days_clears_a_day_left_without_rows(spark):
     assert [r.v for r in t.read().collect()] == [1]
 
 
+def files(t):
+    return {(r.path, r.at) for r in t.read().select("_metadata.file_path", "_metadata.file_modification_time").distinct().toDF("path", "at").collect()}
+
+
+def test_equal_days_are_not_written_again(spark):
+    schema = "a int, b int, stats_day date"
+    old = spark.createDataFrame([(1, None, D1), (1, None, D1), (2, 3, D1), (4, None, D2)], schema)
+    t = table(spark, old)
+    assert replace_days(t, old, [D1, D2]) == [D1, D2]
+    before = files(t)
+    assert replace_days(t, old.orderBy(F.desc("a")), [D1, D2]) == [] and files(t) == before
+    moved = spark.createDataFrame([(1, None, D1), (1, None, D1), (2, 3, D1), (None, 4, D2)], schema)  # the null changes its column
+    assert replace_days(t, moved, [D1, D2]) == [D2] and rows(t.read()) == rows(moved)
+    assert len(files(t) & before) == len({f for f in before if D1.isoformat() in f[0]})
+    assert replace_days(t, moved.dropDuplicates()) == [D1]  # a copy less
+    assert replace_days(t, old.where("a = 4")) == [D2] and t.days([D1]).count() == 2  # the other day stays
+    assert replace_days(t, old.where("a = 4"), whole=True) == [D1] and rows(t.read()) == rows(old.where("a = 4"))
+    assert replace_days(t, old.limit(0), [D1, D2]) == [D2] and t.read().isEmpty()
+    assert replace_days(t, old.limit(0), [D1, D2]) == []
+
+
 def test_merge_scope_clears_reloaded_platform_day_only(spark):
     stored = spark.createDataFrame([("android", 1, D1), ("ios", 2, D1), ("android", 3, D2)],
                                    "platform string, v int, stats_day date")
