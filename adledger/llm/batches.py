@@ -40,11 +40,11 @@ def to_arrow(rows: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def stored(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str = "snappy", **options: str) -> DataFrame:
     """Write ``rows`` to a fresh table in the shared checkpoint folder and
     read them back: later steps neither repeat the work nor depend on the
     executors that did it."""
     spark = rows.sparkSession
     path = run_folder(spark, purpose)
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

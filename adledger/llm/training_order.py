@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192
 END_OF_TEXT = "<|endoftext|>"
 ROUNDS = 6
+STORED_LEVEL = {"parquet.compression.codec.zstd.level": "9"}  # for the packed sequences between passes
 
 
 def _mixed(values: np.ndarray, key: int) -> np.ndarray:
@@ -63,9 +65,13 @@ def packed_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, vocabulary:
     Returns ``part`` and ``number`` (which name a sequence), ``tokens``
     (little-endian unsigned 16-bit ids), ``n_tokens`` (without padding) and
     ``doc_ids``.  Each task packs its own documents and pads its last
-    sequence with end marks.  Null and empty texts add only their end mark.
+    sequence with end marks.  Null and empty texts add only their end mark, repeated
+    rows are packed each, and a long text runs on over as many sequences as it needs.
+    A vocabulary of over 65,536 ids is an error.
     """
     path = vocabulary or vocabulary_path()
+    if codec(path).size > 1 << 16:
+        raise ValueError("ids do not fit into 16 bits")
     schema = "part int, number long, tokens binary, n_tokens int, doc_ids array<long>"
     target = to_arrow(docs, schema)
 
@@ -111,7 +117,7 @@ def write_training_order(docs: DataFrame, folder: str, key: int, length: int = S
     ``crc32``.  A task writes a shard under a temporary name and then renames it, so a repeated task leaves
     the same file.
     """
-    packed = stored(packed_sequences(docs, length, vocabulary), "sequences", compression="zstd")
+    packed = stored(packed_sequences(docs, length, vocabulary), "sequences", compression="zstd", **STORED_LEVEL)
     counts = packed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     total = packed.count()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per task that packed
@@ -121,17 +127,21 @@ def write_training_order(docs: DataFrame, folder: str, key: int, length: int = S
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(slots(index.to_numpy(), total, key))
 
+    @F.pandas_udf("binary")
+    def squeezed(tokens: pd.Series) -> pd.Series:  # the shuffle carries them compressed
+        return tokens.map(zstandard.ZstdCompressor().compress)
+
     ordered = (packed.join(F.broadcast(starts), "part")
                .withColumn("slot", slot(F.col("start") + F.col("number")))
                .withColumn("shard", F.expr(f"cast(slot div {shard_sequences} as int)"))
-               .select("slot", "shard", "n_tokens", "doc_ids", "tokens")
+               .select("slot", "shard", "n_tokens", "doc_ids", squeezed("tokens").alias("tokens"))
                .repartitionByRange("shard").sortWithinPartitions("slot"))
     schema = "slot long, shard int, byte_offset long, n_tokens int, doc_ids array<long>, crc32 long"
     target = to_arrow(docs, schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
-        attempt = TaskContext.get().taskAttemptId()
+        attempt, whole = TaskContext.get().taskAttemptId(), zstandard.ZstdDecompressor().decompress
         open_shard, out = None, None
         name = lambda shard: f"{root}/shard-{shard:06d}.bin"
 
@@ -147,6 +157,7 @@ def write_training_order(docs: DataFrame, folder: str, key: int, length: int = S
                         close()
                     files.create_dir(root, recursive=True)
                     open_shard, out = shard, files.open_output_stream(f"{name(shard)}.{attempt}")
+                tokens = whole(tokens)
                 out.write(tokens)
                 offsets.append(slot % shard_sequences * 2 * length)
                 sums.append(zlib.crc32(tokens))

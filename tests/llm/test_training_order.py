@@ -37,6 +37,25 @@ def test_files_hold_every_token_once(spark, tmp_path):
             assert set(bpe.decode(x[:r.n_tokens].tolist()).replace("<|endoftext|>", "").split()) <= {"long"}
 
 
+def test_packing_and_slots_equal_a_plain_version(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [None, "", "twice", "twice", "long " * 400, *(" ".join(rng.choices(["the", "river", "stone,"], k=rng.randint(1, 60))) for _ in range(50))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    folder = f"file://{tmp_path}/plain"
+    index = {r.slot: r for r in write_training_order(docs, folder, key=11, length=24, shard_sequences=8).collect()}
+    bpe = BpeCodec(vocabulary_path())
+    end = bpe.special["<|endoftext|>"]
+    stream = [(i, doc_id) for doc_id, text in enumerate(texts) for i in [*bpe.encode(text or "").tolist(), end]]
+    total = -(-len(stream) // 24)
+    read = list(read_slots(folder, 0, total, 24, 8))
+    assert len(index) == total
+    for number, slot in enumerate(slots(np.arange(total), total, 11).tolist()):
+        own = stream[number * 24:number * 24 + 24]
+        assert read[slot].tolist() == [i for i, _ in own] + [end] * (24 - len(own))
+        assert index[slot].doc_ids == sorted({doc_id for _, doc_id in own}) and index[slot].n_tokens == len(own)
+        assert (index[slot].shard, index[slot].byte_offset) == (slot // 8, slot % 8 * 48)
+
+
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert write_training_order(docs, f"file://{tmp_path}/none", key=1).count() == 0
