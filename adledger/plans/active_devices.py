@@ -60,13 +60,13 @@ def rolling(summaries: DataFrame) -> DataFrame:
 
     A row exists for every day up to the last one with a summary in its 28 days.  Days without
     one are added as rows without a sketch, so each sketch is shuffled once, not once per window."""
-    last = summaries.agg(F.max("stats_day").alias("last"))
+    last = F.lit(summaries.agg(F.max("stats_day")).first()[0]).cast("date")
     whole = summaries.groupBy("stats_day", "app_id").agg(F.hll_union_agg("devices").alias("devices")).withColumns(
         {"media_source": F.lit(None).cast("string"), "all_sources": F.lit(True)})
     both = summaries.withColumn("all_sources", F.lit(False)).select("stats_day", "app_id", "media_source", "all_sources", "devices").unionByName(whole)
     keys = ["app_id", "media_source", "all_sources"]
-    later = F.explode(F.sequence(F.date_add("stats_day", 1), F.least(F.date_add("stats_day", LONG - 1), "last")))
-    empty = both.select("stats_day", *keys).join(last).where(F.col("stats_day") < F.col("last")).select(
+    later = F.explode(F.sequence(F.date_add("stats_day", 1), F.least(F.date_add("stats_day", LONG - 1), last)))
+    empty = both.where(F.col("stats_day") < last).select(
         later.alias("stats_day"), *keys, F.lit(None).cast("binary").alias("devices")).distinct()
     days = both.unionByName(empty.join(both.select("stats_day", *keys), [
         empty.stats_day == both.stats_day, *[empty[k].eqNullSafe(both[k]) for k in keys]], "left_anti"))

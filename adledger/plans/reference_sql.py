@@ -9,8 +9,8 @@ check the allowed error against exact counts instead.
 
 from __future__ import annotations
 
-from adledger.plans import (ad_countries, ad_names, attribution, checks, events, export, facebook, fetch_log, google, manager_spend,
-                            retention, snapchat, stored, unified)
+from adledger.plans import (ad_countries, ad_names, attribution, checks, events, export, facebook, fetch_log, google, ledger, manager_spend,
+                            payback, retention, snapchat, stored, unified)
 from adledger.streaming import jobs as streaming, retention as streaming_retention
 
 SQL_BY_RESULT: dict[str, str] = {
@@ -18,6 +18,8 @@ SQL_BY_RESULT: dict[str, str] = {
     "facebook_name_history": ad_names.NAME_HISTORY_SQL,
     "google_manager_spend": manager_spend.MANAGER_SPEND_SQL,
     "report_fetch_gaps": fetch_log.FETCH_GAPS_SQL,
+    "complete_ad_ledger": ledger.COMPLETE_LEDGER_SQL,
+    "campaign_payback": payback.CAMPAIGN_PAYBACK_SQL,
     "unified_cost_balance": checks.UNIFIED_COST_BALANCE_SQL,
     "platform_label_conflicts": checks.PLATFORM_LABEL_CONFLICTS_SQL,
     "attribution_ads_load": attribution.ATTRIBUTION_ADS_SQL,
@@ -79,6 +81,8 @@ JOBS = {
     "facebook_name_history": ad_names.facebook_name_history,
     "google_manager_spend": manager_spend.google_manager_spend,
     "report_fetch_gaps": fetch_log.report_fetch_gaps,
+    "complete_ad_ledger": ledger.complete_ad_ledger,
+    "campaign_payback": payback.campaign_payback,
     "unified_cost_balance": checks.unified_cost_balance,
     "platform_label_conflicts": checks.platform_label_conflicts,
     "attribution_ads_load": stored.attribution_ads,

@@ -20,7 +20,7 @@ TRANSFORMS = [
     retention.retention_summary, retention.retention_cohort_backfill, google.google_cost_daily,
     google.google_conversions_daily, facebook.facebook_daily, snapchat.snapchat_daily, unified.unified_ad_performance,
 ]
-STORING = ("adledger.plans.stored", "adledger.plans.export", "adledger.streaming.jobs", "adledger.streaming.retention")
+STORING = ("adledger.plans.stored", "adledger.plans.ledger", "adledger.plans.export", "adledger.streaming.jobs", "adledger.streaming.retention")
 BATCH_JOBS = [job for job in JOBS.values() if job.__module__ not in STORING] + TRANSFORMS
 
 
