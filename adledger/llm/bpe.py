@@ -9,6 +9,9 @@ are the ones the two sides already had.  A BPE encoding is valid exactly when ev
 two neighbouring tokens are, so from there on nothing outside the window can
 differ and the result equals encoding the text in one piece.  The cost of a
 text without any spaces then grows with its length, not with its square.
+
+The upper part of the tree is spread over tasks: texts over ``PIECE_CHARS`` are cut into
+pieces that separate tasks encode, before one task joins the finished pieces.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm.batches import map_slices
+from adledger.llm.batches import map_slices, stored
 from adledger.sources import load
 
 # Pre-tokeniser pattern of the vocabulary: contractions, words, numbers,
@@ -30,6 +33,7 @@ from adledger.sources import load
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
 LEAF_CHARS = 8192
+PIECE_CHARS = 1 << 20
 WINDOW_TOKENS = 32
 EDGE_TOKENS = 2
 
@@ -71,7 +75,10 @@ class BpeCodec:
     def encode(self, text: str, plain: bool = False) -> np.ndarray:
         """Token ids (uint32).  The vocabulary's special strings become their
         reserved ids, or ordinary text with ``plain``."""
-        parts = [self._leaf(text[i:i + self.leaf_chars], plain) for i in range(0, max(len(text), 1), self.leaf_chars)]
+        return self.joined([self._leaf(text[i:i + self.leaf_chars], plain) for i in range(0, max(len(text), 1), self.leaf_chars)], plain)
+
+    def joined(self, parts: list[np.ndarray], plain: bool = False) -> np.ndarray:
+        """Ids of a text from the ids of its consecutive parts."""
         while len(parts) > 1:
             pairs = zip(parts[::2], parts[1::2])
             parts = [self._join(a, b, plain) for a, b in pairs] + parts[len(parts) // 2 * 2:]
@@ -115,23 +122,46 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def _encode_long(texts: DataFrame, path: str, piece_chars: int) -> DataFrame:
+    """:func:`encode_texts` for long texts, whose pieces go to separate tasks."""
+    pieces = F.expr(f"transform(sequence(0, (char_length(text) - 1) div {piece_chars}), i -> substring(text, int(i * {piece_chars} + 1), {piece_chars}))")
+    parts = stored(texts.withColumn("key", F.monotonically_increasing_id()).select("key", "doc_id", F.posexplode(pieces).alias("piece", "text")), "text-pieces")
+
+    def encode(rows):
+        ids = [codec(path).encode(text).astype("<u4").tobytes() for text in rows["text"]]
+        return {name: rows[name] for name in ("key", "doc_id", "piece")} | {"ids": ids}
+
+    def join(rows):
+        bpe = codec(path)
+        ids = [bpe.joined([np.frombuffer(part["ids"], "<u4") for part in parts]) for parts in rows["parts"]]
+        return {"doc_id": rows["doc_id"], "token_ids": [x.astype("<u4").tobytes() for x in ids], "decoded": [bpe.decode(x.tolist()) for x in ids]}
+
+    encoded = map_slices(parts.repartition("key", "piece"), encode, "key long, doc_id long, piece int, ids binary", slice_rows=4)
+    whole = encoded.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("parts"))
+    return map_slices(whole.select("doc_id", "parts"), join, "doc_id long, token_ids binary, decoded string", slice_rows=1)
+
+
+def encode_texts(docs: DataFrame, vocabulary: str | None = None, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     Returns one row per input row: ``doc_id``, ``token_ids`` (ids as
     little-endian unsigned 32-bit integers in one binary value) and
     ``decoded``.  A null or empty text has no tokens and decodes to the empty text; repeated rows
-    stay; other columns are not carried along.
+    stay; other columns are not carried along.  A text over ``piece_chars`` is encoded
+    by several tasks, with the same result.
     """
     path = vocabulary or vocabulary_path()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    is_long = F.char_length("text") > piece_chars
 
     def run(rows):
         bpe = codec(path)
-        ids = [bpe.encode(text or "") for text in rows["text"]]
+        ids = [bpe.encode(text) for text in rows["text"]]
         return {"doc_id": rows["doc_id"], "token_ids": [x.astype("<u4").tobytes() for x in ids],
                 "decoded": [bpe.decode(x.tolist()) for x in ids]}
 
-    return map_slices(docs.select("doc_id", "text"), run, "doc_id long, token_ids binary, decoded string")
+    short = map_slices(texts.where(~is_long), run, "doc_id long, token_ids binary, decoded string")
+    return short.unionByName(_encode_long(texts.where(is_long), path, piece_chars))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

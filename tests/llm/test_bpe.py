@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from adledger.llm.bpe import BpeCodec, token_digests, vocabulary_path
+from adledger.llm.bpe import BpeCodec, encode_texts, token_digests, vocabulary_path
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +48,15 @@ def test_digests_of_odd_rows(spark, reference):
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert token_digests(docs.limit(0)).count() == 0
+
+
+def test_pieces_from_several_tasks_equal_encoding_in_one_piece(spark, reference):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 120))) for _ in range(40)] + [None, "é" * 700, "the end<|endoftext|>" * 30]
+    docs = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = encode_texts(docs.unionByName(docs), piece_chars=50).collect()
+    assert len(found) == 2 * len(texts)
+    for row in found:
+        text = texts[row.doc_id or 0] or ""
+        assert np.frombuffer(row.token_ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+        assert row.decoded == text
