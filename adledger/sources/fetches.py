@@ -72,9 +72,3 @@ def day_winners(fetches: DataFrame, keys: list[str], with_rows: DataFrame | None
         .agg(F.max(recency()).alias("w"))
         .select(*keys, "stats_day", F.col("w.fetch_id").alias("fetch_id"))
     )
-
-
-def with_fetch_time(rows: DataFrame, fetches: DataFrame, successful_only: bool = True) -> DataFrame:
-    """Attach ``fetched_at`` (and the fetch's request fields) to report rows."""
-    f = successful(fetches) if successful_only else fetches
-    return rows.join(f.select("fetch_id", "fetched_at"), "fetch_id")

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from adledger.functions import to_bigint
 from adledger.sources.schemas import (COUNT_COLUMNS, FACEBOOK_INSIGHT, SNAPCHAT_CAMPAIGNS_RESPONSE,
@@ -100,10 +99,3 @@ def read_stats_responses(spark: SparkSession, path: str) -> DataFrame:
     """Snapchat stats responses, one JSON object per line."""
     return spark.read.schema(SNAPCHAT_STATS_RESPONSE).json(path).withColumn(
         "file_path", F.col("_metadata.file_path"))
-
-
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "\t") -> DataFrame:
-    """Headerless, unquoted delimited text under a declared schema; a line
-    that does not fit the schema fails the read."""
-    return (spark.read.schema(schema).option("sep", sep).option("header", False).option("quote", "\u0000")
-            .option("mode", "FAILFAST").csv(path))
