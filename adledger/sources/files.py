@@ -7,7 +7,6 @@
   of framed CSV files (title, header, rows, totals), read as numbered lines
   of cells so that framing can be checked before binding fields.
 * Facebook insights and Snapchat responses: JSON under declared schemas.
-* Delimited text under a declared schema, for staged exports.
 
 Every reader keeps the file each row came from (``_metadata.file_path``);
 the caller maps files to fetches.
