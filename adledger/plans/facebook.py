@@ -55,13 +55,20 @@ def winning_records(records: DataFrame, fetches: DataFrame) -> DataFrame:
     return latest_by(rows, KEY, F.struct("fetched_at", "fetch_id"), [*COLUMNS, "fetched_at", "fetch_id"])
 
 
+def named_winners(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per key, the latest record with a named campaign.  Records without one are
+    set aside first, so they never replace or remove an earlier record."""
+    return winning_records(records.where(has_named_campaign()), fetches)
+
+
 def facebook_ads(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The stored Facebook ads table: winning records with a named campaign."""
-    return winning_records(records, fetches).where(has_named_campaign()).select(*COLUMNS)
+    """The Facebook ads table as reports read it."""
+    return named_winners(records, fetches).select(*COLUMNS)
 
 
 def rejected_campaigns(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Winning records dropped for a campaign name that is NULL or has no ``_``."""
+    """Keys whose latest record, of whatever name, was set aside for a campaign
+    name that is NULL or has no ``_``."""
     return winning_records(records, fetches).where(~has_named_campaign()).select(
         "account_id", "ad_id", "stats_day", "country", "campaign_id", "campaign_name", "spend", "impressions")
 
@@ -112,13 +119,17 @@ def active_facebook_accounts(spark: SparkSession, data_dir: str, from_day: dt.da
 
 # Reference SQL (DuckDB) over the input tables as views.
 
-WINNING_RECORDS_SQL = """
+NAMED = "coalesce(contains(campaign_name, '_'), false)"
+
+
+def _winning_records(condition: str) -> str:
+    return f"""
 WITH ok AS (SELECT fetch_id, fetched_at FROM report_fetches WHERE http_status = 200),
 r AS (
   SELECT f.*, ok.fetched_at, CAST(try_strptime(date_start, '%Y-%m-%d') AS DATE) AS stats_day,
          CASE upper(string_split(campaign_name, '_')[2]) WHEN 'ANDR' THEN 'android' WHEN 'IOS' THEN 'ios'
               ELSE 'other' END AS platform
-  FROM fb_insights f JOIN ok USING (fetch_id)
+  FROM fb_insights f JOIN ok USING (fetch_id) WHERE {condition}
 )
 SELECT * FROM r
 QUALIFY row_number() OVER (PARTITION BY account_id, adset_id, ad_id, stats_day, country, platform, campaign_id
@@ -132,7 +143,7 @@ def _last(list_col: str, action: str) -> str:
 
 
 FACEBOOK_DAILY_SQL = f"""
-WITH w AS ({WINNING_RECORDS_SQL})
+WITH w AS ({_winning_records(NAMED)})
 SELECT account_id, adset_id, ad_id, stats_day, country, platform, campaign_id, account_name, adset_name, ad_name,
        campaign_name, try_cast(trim(spend) AS DECIMAL(19,6)) AS spend,
        try_cast(trim(impressions) AS BIGINT) AS impressions,
@@ -140,14 +151,14 @@ SELECT account_id, adset_id, ad_id, stats_day, country, platform, campaign_id, a
        {_last('actions', 'mobile_app_install')} AS action_mobile_app_install,
        {_last('actions', 'link_click')} AS action_link_click,
        {_last('unique_actions', 'link_click')} AS uniq_action_link_click
-FROM w WHERE coalesce(contains(campaign_name, '_'), false)
+FROM w
 """
 
 REJECTED_CAMPAIGNS_SQL = f"""
-WITH w AS ({WINNING_RECORDS_SQL})
+WITH w AS ({_winning_records("true")})
 SELECT account_id, ad_id, stats_day, country, campaign_id, campaign_name,
        try_cast(trim(spend) AS DECIMAL(19,6)) AS spend, try_cast(trim(impressions) AS BIGINT) AS impressions
-FROM w WHERE NOT coalesce(contains(campaign_name, '_'), false)
+FROM w WHERE NOT {NAMED}
 """
 
 AD_DIMENSION_SQL = """

@@ -97,17 +97,14 @@ def load_google(spark: SparkSession, lines: DataFrame, fetches: DataFrame, accou
 
 
 def upsert_facebook(spark: SparkSession, records: DataFrame, fetches: DataFrame, table: StoredTable) -> None:
-    """Upsert insight records by key; the later fetch wins and nothing is
-    deleted.  The table keeps each key's winning record, with its fetch
-    time, including records set aside for an unnamed campaign, so that the
-    name rule applies to the winner as the daily view reads it."""
-    winners = facebook.winning_records(records, fetches)
-    upsert_days(table, winners, facebook.KEY, recency())
+    """Upsert insight records with a named campaign by key; the later fetch wins
+    and nothing is deleted.  The table keeps each record's fetch time, so loads may come in any order."""
+    upsert_days(table, facebook.named_winners(records, fetches), facebook.KEY, recency())
 
 
 def facebook_view(table: StoredTable) -> DataFrame:
     """The Facebook ads table as reports read it."""
-    return table.read().where(facebook.has_named_campaign()).select(*facebook.COLUMNS)
+    return table.read().select(*facebook.COLUMNS)
 
 
 def replace_fact_range(spark: SparkSession, fact: DataFrame, table: StoredTable, from_day: dt.date,

@@ -38,7 +38,7 @@ class AdsTables:
             "retention_summary": retention.retention_with_subtotals(detail),
             "google_cost_daily": cost,
             "google_conversions_daily": google.conversion_rows(lines, fetches),
-            "facebook_daily": facebook.winning_records(records, fetches),
+            "facebook_daily": facebook.named_winners(records, fetches),
             "unified_ad_performance": fact,
         }
         self.tables: dict[str, StoredTable] = {
@@ -48,7 +48,7 @@ class AdsTables:
         """Rows of the given days as reports see them."""
         rows = self.tables[name].days(days)
         if name == "facebook_daily":
-            return rows.where(facebook.has_named_campaign()).select(*facebook.COLUMNS)
+            return rows.select(*facebook.COLUMNS)
         return rows.select(*google.CONVERSION_COLUMNS) if name == "google_conversions_daily" else rows
 
     def load(self, inputs: dict[str, DataFrame], fetches: DataFrame) -> list[dt.date]:

@@ -90,7 +90,7 @@ def google_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facebook_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     records, fetches = load(spark, data_dir, "fb_insights"), load(spark, data_dir, "report_fetches")
-    like = facebook.winning_records(records, fetches)
+    like = facebook.named_winners(records, fetches)
     table = jobs.open_table(spark, "facebook_ads", run_folder(spark, "facebook"), like)
     jobs.upsert_facebook(spark, records, fetches, table)
     return jobs.facebook_view(table)

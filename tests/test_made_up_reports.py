@@ -8,6 +8,7 @@ import pytest
 from adledger.plans.attribution import restatement_drift
 from adledger.plans.checks import cost_balance, label_conflicts
 from adledger.plans.events import ad_kpis_from_events, retention_from_events
+from adledger.plans.facebook import facebook_ads, rejected_campaigns
 from adledger.plans.fetch_log import fetch_health
 from adledger.plans.retention import rates
 from adledger.plans.snapchat import snapchat_by_day
@@ -92,6 +93,20 @@ def test_fetch_health(table):
     assert found(fetch_health(fetches)) == [("s", day(2), 3, 1, 1, 0, 4), ("s", day(3), 2, 1, 0, 1, 5)]
 
 
+def test_unnamed_facebook_records_leave_earlier_ones_in_place(table):
+    fetches = table("report_fetches", [{"fetch_id": i, "fetched_at": time(i), "http_status": 200, "source": "fb_insights"} for i in (1, 2, 3)])
+    key = {"account_id": "a", "adset_id": "s", "country": "DE", "date_start": "2024-03-01", "campaign_id": "c"}
+    records = table("fb_insights", [
+        {**key, "fetch_id": 1, "ad_id": "1", "campaign_name": "x_y", "spend": "5"},
+        {**key, "fetch_id": 2, "ad_id": "1", "campaign_name": "plain", "spend": "7"},
+        {**key, "fetch_id": 1, "ad_id": "2", "campaign_name": None, "spend": "1"},
+        {**key, "fetch_id": 2, "ad_id": "2", "campaign_name": "x_z", "spend": "2"},
+        {**key, "fetch_id": 3, "ad_id": "3", "campaign_name": "plain", "spend": "4"}])
+    assert [(r.ad_id, r.campaign_name, r.spend) for r in facebook_ads(records, fetches).orderBy("ad_id").collect()] == [
+        ("1", "x_y", D(5)), ("2", "x_z", D(2))]
+    assert [(r.ad_id, r.spend) for r in rejected_campaigns(records, fetches).orderBy("ad_id").collect()] == [("1", D(7)), ("3", D(4))]
+
+
 def test_retention_rates_leave_out_young_cohorts(spark):
     rows = [("m", "ios", day(1), 10, 5, 4, 3, 2), ("m", "ios", day(20), 30, 3, 9, 9, 9), (None, "ios", day(31), 4, 1, 1, 1, 1)]
     detail = spark.createDataFrame(rows, "media_source string, platform string, stats_day date, installs long, " + ", ".join(

@@ -92,8 +92,7 @@ def test_empty_report_leaves_table_unchanged(spark, sf0001):
 def test_incremental_facebook_upsert_equals_full_load(spark, sf0001):
     records, fetches = load(spark, sf0001, "fb_insights"), load(spark, sf0001, "report_fetches")
     ids = sorted(r.fetch_id for r in records.select("fetch_id").distinct().collect())
-    winners = facebook.winning_records(records, fetches)
-    t = table(spark, winners)
+    t = table(spark, facebook.named_winners(records, fetches))
     half = ids[len(ids) // 2]
     jobs.upsert_facebook(spark, records.where(F.col("fetch_id") >= half), fetches, t)
     jobs.upsert_facebook(spark, records.where(F.col("fetch_id") < half), fetches, t)
