@@ -6,13 +6,13 @@ products run as Spark jobs over the passages, gives a latent space of ``RANK``
 dimensions.  Every window of every document is projected into it; windows
 close to a passage by cosine are candidates.  A candidate counts as a leak if the item
 and the text around the window share a long enough common subsequence of
-words; a shorter one suffices if the item's answer, its last words, is there as well.
+words; a shorter one suffices if most of the item's answer, its last words, is there as well.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -33,7 +33,9 @@ COSINE = 0.3  # least closeness of a candidate, as a share of what an exact copy
 SAME_WORDS = 0.7  # share of the item's words, in order, that makes a leak
 REWORDED = 0.5  # share that makes a leak if the answer is there too
 ANSWER_WORDS = 8
-BLOCK_ITEMS = 1024  # items searched for in one pass over the documents; the axes keep less of each if there are more
+ANSWER_PRESENT = 5  # words of the answer that must be there
+BLOCK_ITEMS = 1024  # items that share a latent space; the axes keep less of each if there are more
+PASS_BLOCKS = 8  # blocks searched for in one pass over the documents, which bounds a task's memory
 SPAN = 8192  # words of a text projected at a time
 COMMON = 0.2  # share of documents from which on a word says little about a passage
 TELLING_WORDS = 8  # rarest words of an item that count however common they are
@@ -188,9 +190,8 @@ class PassageSearch:
                         found[key] = (float(cosine[at, target]), base + int(starts[at]))
         return {(item, start): cosine for (item, _), (cosine, start) in found.items()}
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, float, int]]:
+    def leaks(self, words: list[bytes]) -> list[tuple[int, float, float, int]]:
         """Item id, cosine, share of common words and first word of the window, once per item."""
-        words = words_of(text)
         best: dict[int, tuple[int, float, float, int]] = {}
         for (i, start), cosine in self.candidates(words).items():
             item_id, item = self.items[i]
@@ -199,25 +200,51 @@ class PassageSearch:
             if sum(map(present.__contains__, item)) < REWORDED * len(item):
                 continue  # in any order, too few of the item's words
             share = common_words(item, near) / len(item)
-            if share >= SAME_WORDS or share >= REWORDED and present.issuperset(item[-ANSWER_WORDS:]):
+            answer = item[-ANSWER_WORDS:]
+            answered = sum(map(present.__contains__, answer)) * ANSWER_WORDS >= ANSWER_PRESENT * len(answer)
+            if share >= SAME_WORDS or share >= REWORDED and answered:
                 if share > best.get(i, (0, 0, 0, 0))[2]:
                     best[i] = (item_id, cosine, share, start)
         return list(best.values())
 
 
-def _searches(texts: DataFrame, benchmark: DataFrame) -> Iterator[tuple]:
-    """The arguments of :class:`PassageSearch` for each block of items."""
+def _numbered(items: list[tuple[int, list[bytes]]]) -> dict[bytes, int]:
+    return {word: i for i, word in enumerate(sorted({w for _, words in items for w in words}))}
+
+
+def _searches(texts: DataFrame, benchmark: DataFrame) -> Iterator[list[tuple]]:
+    """For each pass over the documents, the arguments of :class:`PassageSearch`
+    for its blocks of items.  Word frequencies are counted once for all blocks of a pass."""
     numbered = stored(benchmark.select("item_id", "text").where(F.col("text").isNotNull())
                       .withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-benchmark.count() // BLOCK_ITEMS) or 1))),
                       "benchmark-items")
-    for block in [row[0] for row in numbered.select("block").distinct().orderBy("block").collect()]:
-        own = numbered.where(F.col("block") == block)
-        items = [(row.item_id, words) for row in own.collect() if (words := words_of(row.text))]
+    blocks = [row[0] for row in numbered.select("block").distinct().orderBy("block").collect()]
+    for first in range(0, len(blocks), PASS_BLOCKS):
+        items: dict[int, list[tuple[int, list[bytes]]]] = {}
+        for row in numbered.where(F.col("block").isin(blocks[first:first + PASS_BLOCKS])).collect():
+            if words := words_of(row.text):
+                items.setdefault(row.block, []).append((row.item_id, words))
         if not items:
             continue
-        vocabulary = {word: i for i, word in enumerate(sorted({w for _, words in items for w in words}))}
-        vocabulary, idf = weighted_vocabulary(items, vocabulary, *document_frequencies(texts, vocabulary))
-        yield items, vocabulary, idf, latent_axes(own, vocabulary, idf)
+        everything = _numbered([item for block in items.values() for item in block])
+        frequency, count = document_frequencies(texts, everything)
+        made = []
+        for block, own in items.items():
+            vocabulary = _numbered(own)
+            vocabulary, idf = weighted_vocabulary(own, vocabulary, frequency[[everything[w] for w in vocabulary]], count)
+            made.append((own, vocabulary, idf, latent_axes(numbered.where(F.col("block") == block), vocabulary, idf)))
+        yield made
+
+
+def _finder(made: list[tuple]) -> Callable[[str | None], list[tuple[int, float, float, int]]]:
+    """The function that lists the leaks of a text for all blocks of a pass."""
+    searches = [PassageSearch(*given) for given in made]
+
+    def leaks(text: str | None) -> list[tuple[int, float, float, int]]:
+        words = words_of(text)
+        return [leak for search in searches for leak in search.leaks(words)]
+
+    return leaks
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -226,7 +253,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``cosine``, ``common_words`` (share of
     the item's words found in order) and ``first_word``, where the window
     starts.  Items without words match nothing, nor do null and empty texts.  Repeated rows of either table
-    repeat their results.  A benchmark of any size is searched in blocks of ``BLOCK_ITEMS`` items.
+    repeat their results.  A benchmark of any size is searched in blocks of ``BLOCK_ITEMS`` items, ``PASS_BLOCKS`` at a time.
     """
     schema = "doc_id long, item_id long, cosine double, common_words double, first_word int"
     target = to_arrow(docs, schema)
@@ -235,10 +262,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for made in _searches(texts, benchmark):
 
         def run(batches: Iterator[pa.RecordBatch], given=made) -> Iterator[pa.RecordBatch]:
-            search = PassageSearch(*given)
+            leaks = _finder(given)
             for batch in batches:
                 rows = [(doc_id.as_py(), *leak) for doc_id, text in zip(batch.column("doc_id"), batch.column("text"))
-                        for leak in search.leaks(text.as_py())]
+                        for leak in leaks(text.as_py())]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(target)], schema=target)
 
         found = found.unionByName(texts.mapInArrow(run, schema))
@@ -247,15 +274,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all columns, without the rows whose text holds an item.
-    Ids play no part; they may repeat or be null."""
+    Ids play no part; they may repeat or be null.  Null and empty texts stay."""
     kept = None
     for made in _searches(docs.select("text"), benchmark):
 
         def is_clean(given=made):
-            search = PassageSearch(*given)
-            return lambda text: not search.leaks(text)
+            leaks = _finder(given)
+            return lambda text: not leaks(text)
 
-        # Stored between blocks, so that a task holds one search at a time.
+        # Stored between passes, so that a task holds the blocks of one at a time.
         rows = docs if kept is None else stored(kept, "without-leaks")
         kept = with_value(rows, is_clean, "boolean").where("value").select("row.*")
     return docs if kept is None else kept

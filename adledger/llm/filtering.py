@@ -47,9 +47,12 @@ def of_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) ->
 
 
 def not_toxic(docs: DataFrame, model: toxicity.ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """``docs`` whose toxicity score is below ``threshold``."""
+    """``docs`` whose toxicity score is below ``threshold``.  A model that has only
+    seen toxic texts cannot tell clean ones apart; it is an error."""
     if model.trees is None:
-        return docs if model.base_rate < threshold else docs.limit(0)
+        if model.base_rate >= threshold:
+            raise ValueError("the toxicity labels hold no clean text to learn from")
+        return docs
     lexicon = model.lexicon
     rows = with_value(docs, lambda: toxicity.Featurizer(lexicon), "array<double>").withColumnRenamed("value", "features")
     return model.calibrated(rows).where(F.col("score") < threshold).select("row.*")

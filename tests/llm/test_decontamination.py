@@ -59,7 +59,8 @@ def test_each_row_is_judged_by_its_own_text(spark, monkeypatch):
     rng = random.Random(8)
     items, clean = [(i, prose(rng, 40)) for i in range(4)], [prose(rng, 50) for _ in range(2)]
     docs = [(None, items[0][1]), (None, clean[0]), (1, items[1][1]), (1, clean[1]), (2, items[2][1]), (3, items[3][1])]
-    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 1)  # several passes
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 1)
+    monkeypatch.setattr(decontamination, "PASS_BLOCKS", 2)  # several passes
     kept = without_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {tuple(r) for r in kept.collect()} == {(None, clean[0]), (1, clean[1])}
 
@@ -73,6 +74,23 @@ def test_exact_copies_are_found_among_thousands_of_items(spark):
     assert {(i, i % 210) for i in range(2100)} <= {(r.item_id, r.doc_id) for r in rows}
 
 
+def test_recall_falls_slowly_with_rewording(spark):
+    """Least share of items found with so many of their words replaced at random; clean texts never match."""
+    rng = random.Random(9)
+    items = [(i, prose(rng, rng.randint(20, 60))) for i in range(60)]
+    least = {0.0: 1.0, 0.2: 0.95, 0.3: 0.8, 0.4: 0.5}
+    docs = [(1000 + i, prose(rng, 300)) for i in range(100)]
+    for n, strength in enumerate(least):
+        for i, item in items:
+            words = [w if rng.random() >= strength else prose(rng, 1) for w in item.split()]
+            docs.append((n * 100 + i, " ".join([prose(rng, 50), *words, prose(rng, 50)])))
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                      spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert all(doc_id < 1000 and doc_id % 100 == item_id for doc_id, item_id in found)
+    for n, share in enumerate(least.values()):
+        assert sum(doc_id // 100 == n for doc_id, _ in found) >= share * len(items)
+
+
 def test_randomised_axes_span_the_strongest_directions(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, 40)) for i in range(12)]

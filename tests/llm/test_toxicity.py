@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from adledger.llm import filtering, toxicity
 from adledger.sources import load
@@ -51,6 +52,9 @@ def test_without_two_classes_the_share_is_the_score(spark):
     labels = spark.createDataFrame([(i, 0) for i in range(9)], "doc_id long, toxic int")
     assert {r.score for r in toxicity.train(docs, labels).score(docs).collect()} == {0.0}
     assert {r.score for r in toxicity.train(docs, labels.limit(0)).score(docs).collect()} == {0.0}
+    only_toxic = toxicity.train(docs, labels.selectExpr("doc_id", "1 AS toxic"))
+    with pytest.raises(ValueError, match="no clean text"):
+        filtering.not_toxic(docs, only_toxic)
 
 
 def test_clean_texts_are_left_alone(spark):
