@@ -4,6 +4,11 @@ Each stage takes (spark, docs, data_dir), works on what the stage before it
 kept and returns a DataFrame.  :func:`run` writes every stage's result as
 Parquet into the shared checkpoint folder and reads it again, so a lost
 executor never repeats an earlier stage.
+
+Every stage judges rows by their whole text, however long.  A null text counts as
+empty: the classifiers give it the score of no words, all texts without words are
+copies of each other, and it has no tokens.  Ids may be null or repeat, other
+columns may have any name, and an empty table stays empty.
 """
 
 from __future__ import annotations
