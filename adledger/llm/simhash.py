@@ -77,14 +77,18 @@ def _signatures(prints: DataFrame, bit_set: bool) -> DataFrame:
 
 def close_pairs(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """All pairs ``u``, ``v`` of the distinct ``bits`` that differ in one to
-    ``distance`` bits (up to 5); a pair may come once per segment."""
+    ``distance`` bits (up to 5); a pair may come once per segment.
+
+    The signatures are dozens of rows per fingerprint, which Spark's size estimate of the
+    stored fingerprints leaves out; the hint keeps it from broadcasting them.
+    """
     if distance > 2 * len(SEGMENT_BITS) - 1:
         raise ValueError(f"{len(SEGMENT_BITS)} segments find at most {2 * len(SEGMENT_BITS) - 1} differing bits")
     one, other = _signatures(prints, True).alias("a"), _signatures(prints, False).alias("b")
     near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= distance
     once = (F.col("a.at") < 64) | (F.col("a.bits") < F.col("b.bits"))
     same = (F.col("a.at") == F.col("b.at")) & (F.col("a.rest") == F.col("b.rest"))
-    return one.join(other, same & near & once).select(F.col("a.bits").alias("u"), F.col("b.bits").alias("v"))
+    return one.join(other.hint("merge"), same & near & once).select(F.col("a.bits").alias("u"), F.col("b.bits").alias("v"))
 
 
 def _with_root(groups: DataFrame, distance: int = DISTANCE) -> DataFrame:

@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
+from adledger.llm.batches import stored
 from adledger.llm.components import components
 from adledger.llm.simhash import close_pairs, fingerprint, near_duplicates, without_near_duplicates
 
@@ -37,6 +39,13 @@ def test_join_finds_every_close_pair(spark):
     assert found == {frozenset((values[i], values[j])) for i, j in zip(*np.nonzero(np.triu(close, 1)))}
 
 
+def test_signatures_are_never_broadcast(spark, capsys):
+    prints = stored(spark.range(100).select(F.xxhash64("id").alias("bits")), "fingerprints")
+    close_pairs(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(i, i + 1) for i in range(200)]
     hub = [(1000, i) for i in range(1001, 1200)]
