@@ -8,6 +8,9 @@ deleted; an equality join on those signatures then meets every linked pair,
 and the distance check keeps only real ones.  In a deleted-bit signature a
 fingerprint with the bit set only meets those without it, which halves the
 join and finds a pair once per segment.
+
+Every table joined here has rows in proportion to the texts, so all joins are
+sort-merge joins: a broadcast would take each of them through the driver's memory.
 """
 
 from __future__ import annotations
@@ -80,7 +83,7 @@ def close_pairs(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     ``distance`` bits (up to 5); a pair may come once per segment.
 
     The signatures are dozens of rows per fingerprint, which Spark's size estimate of the
-    stored fingerprints leaves out; the hint keeps it from broadcasting them.
+    stored fingerprints leaves out.
     """
     if distance > 2 * len(SEGMENT_BITS) - 1:
         raise ValueError(f"{len(SEGMENT_BITS)} segments find at most {2 * len(SEGMENT_BITS) - 1} differing bits")
@@ -93,8 +96,8 @@ def close_pairs(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 def _with_root(groups: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """``groups``, one row per distinct ``bits``, with ``root``, which linked ones share."""
-    linked = components(close_pairs(groups.select("bits"), distance))
-    return groups.join(linked.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    linked = components(close_pairs(groups.select("bits"), distance)).withColumnRenamed("node", "bits")
+    return groups.join(linked.hint("merge"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
@@ -109,8 +112,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     groups = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
     rooted = _with_root(groups, distance)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (prints.join(rooted.join(smallest, "root").select("bits", "component_id"), "bits")
-            .select("doc_id", "bits", "component_id"))
+    named = rooted.join(smallest.hint("merge"), "root").select("bits", "component_id")
+    return prints.join(named.hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def as_hex(bits: Column) -> Column:
@@ -128,7 +131,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "key")).alias("first")
     groups = stored(rows.groupBy(F.col("value").alias("bits")).agg(first), "fingerprint-groups")
     kept = _with_root(groups).groupBy("root").agg(F.min("first").alias("first")).select("first.key")
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    return rows.join(kept.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from adledger.llm.batches import stored
-from adledger.llm.components import components
+from adledger.llm.components import _least_neighbour, components
 from adledger.llm.simhash import close_pairs, fingerprint, near_duplicates, without_near_duplicates
 
 
@@ -46,6 +46,29 @@ def test_signatures_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_no_join_sends_rows_through_the_driver(spark, capsys):
+    docs = spark.range(50).selectExpr("id as doc_id", "concat('text number ', id % 40) as text")
+    links = stored(spark.range(1, 50).selectExpr("id as u", "0L as v"), "links")
+    for joined in (near_duplicates(docs), without_near_duplicates(docs), _least_neighbour(links)):
+        joined.collect()  # sizes measured while it runs may change the plan too
+        capsys.readouterr()
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_edges_of_a_hub_meet_in_several_tasks(spark):
+    hub = stored(spark.range(1, 500).selectExpr("0L as u", "id as v"), "links")
+    merging = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the few rows here are merged into one task
+    try:
+        rows = _least_neighbour(hub).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", merging)
+    assert sorted((r.u, r.v, r.m) for r in rows) == [(0, v, 0) for v in range(1, 500)]
+    assert len({r.task for r in rows}) > 2
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(i, i + 1) for i in range(200)]
     hub = [(1000, i) for i in range(1001, 1200)]
